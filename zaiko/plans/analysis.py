@@ -11,7 +11,9 @@ from zaiko.operators import filters as flt
 from zaiko.operators import lines as line_ops
 from zaiko.plans.flows import TableFlow
 
-ZERO = F.lit(0).cast("bigint")
+
+def _zero():
+    return F.lit(0).cast("bigint")
 
 
 def unknown_code_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,10 +98,10 @@ def neighbour_changes(flow: TableFlow) -> DataFrame:
     )
     tagged = flow.all_totals.select("upload_id", "product", "qty").join(seq, "upload_id")
     own = tagged.where(F.col("prev_slot_no").isNotNull()).select(
-        "store_code", "slot_no", "product", F.col("qty").alias("cur"), ZERO.alias("prev")
+        "store_code", "slot_no", "product", F.col("qty").alias("cur"), _zero().alias("prev")
     )
     carried = tagged.where(F.col("next_slot_no").isNotNull()).select(
-        "store_code", F.col("next_slot_no").alias("slot_no"), "product", ZERO.alias("cur"), F.col("qty").alias("prev")
+        "store_code", F.col("next_slot_no").alias("slot_no"), "product", _zero().alias("cur"), F.col("qty").alias("prev")
     )
     slots = seq.where(F.col("prev_slot_no").isNotNull()).select("store_code", "slot_no", "prev_slot_no", "is_newest")
     pairs = own.unionByName(carried).groupBy("store_code", "slot_no", "product").agg(
@@ -117,6 +119,14 @@ def neighbour_changes(flow: TableFlow) -> DataFrame:
     )
 
 
+def stockout_alerts(flow: TableFlow) -> DataFrame:
+    """Products in stock (>= 1) at a store's previous valid snapshot and at exactly 0 or absent now."""
+    pairs = neighbour_changes(flow)
+    return pairs.where((F.col("prev_qty") >= 1) & (F.col("qty") == 0)).select(
+        "store_code", "slot_no", "product", "prev_slot_no", "prev_qty"
+    )
+
+
 def consecutive_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock change of each product between each pair of neighbouring valid snapshots."""
     return neighbour_changes(TableFlow.load(spark, tables_dir)).drop("is_newest")
@@ -143,10 +153,10 @@ def store_stock_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
         "store_code",
         "slot_no",
         "upload_id",
-        F.coalesce("products", ZERO).alias("products"),
-        F.coalesce("lines", ZERO).alias("lines"),
-        F.coalesce("total_qty", ZERO).alias("total_qty"),
-        F.coalesce("unregistered_qty", ZERO).alias("unregistered_qty"),
+        F.coalesce("products", _zero()).alias("products"),
+        F.coalesce("lines", _zero()).alias("lines"),
+        F.coalesce("total_qty", _zero()).alias("total_qty"),
+        F.coalesce("unregistered_qty", _zero()).alias("unregistered_qty"),
     )
 
 

@@ -56,3 +56,30 @@ TABLES = {
 QUANTITIES = T.ArrayType(
     T.StructType([T.StructField("slot_no", T.IntegerType()), T.StructField("qty", T.LongType())])
 )
+
+COMPARISON = T.StructType(
+    [
+        T.StructField("store_code", T.StringType()),
+        T.StructField("product", T.StringType()),
+        T.StructField("shelf", T.StringType()),
+        T.StructField("quantities", QUANTITIES),
+        T.StructField("qty_old", T.LongType()),
+        T.StructField("qty_new", T.LongType()),
+        T.StructField("is_new", T.BooleanType()),
+        T.StructField("delta", T.LongType()),
+        T.StructField("rate", T.DoubleType()),
+        T.StructField("rate_label", T.StringType()),
+        T.StructField("position", T.IntegerType()),
+    ]
+)
+
+STOCKOUT_ALERTS = T.StructType(
+    [
+        T.StructField("store_code", T.StringType()),
+        T.StructField("slot_no", T.IntegerType()),
+        T.StructField("product", T.StringType()),
+        T.StructField("prev_slot_no", T.IntegerType()),
+        T.StructField("prev_qty", T.LongType()),
+        T.StructField("_live", T.BooleanType()),
+    ]
+)
