@@ -35,14 +35,12 @@ def snapshot_totals(totals: DataFrame, sequence: DataFrame) -> DataFrame:
     """Product totals of the comparable stores' valid snapshots, tagged with store and slot.
 
     The join is on upload_id against one row per valid snapshot, which also
-    carries the store's slot list; adaptive execution broadcasts that side when
-    its measured size allows. Joining per-store data here, at snapshot grain,
-    keeps a large store from skewing a join on store_code.
+    carries the store's slot list, oldest and newest slot; adaptive execution
+    broadcasts that side when its measured size allows. Carrying per-store data
+    at snapshot grain keeps a large store from skewing a join on store_code.
     """
-    snaps = (
-        sequence.where("comparable")
-        .select("upload_id", "store_code", "slot_no")
-        .join(store_slots(sequence), "store_code")
+    snaps = sequence.where("comparable").select(
+        "upload_id", "store_code", "slot_no", "slots", "oldest_slot", "newest_slot"
     )
     return totals.join(snaps, "upload_id")
 

@@ -20,16 +20,18 @@ from zaiko.functions.codes import canonical_code
 from zaiko.functions.constants import UNREGISTERED
 from zaiko.functions.quantity import coerce_quantity, is_number
 from zaiko.functions.shelves import resolve_line_shelf
-from zaiko.functions.text import blank_to_null
+from zaiko.functions.text import blank_to_null, is_blank
 
 
 def distinct_lines(table: DataFrame) -> DataFrame:
     """One row per (upload_id, row_no): lines delivered twice are identical rows, kept once.
 
-    ``distinct`` over whole rows plans as a hash aggregate with no buffer, which is
-    cheaper than keeping the first row per key.
+    Rows are hash-partitioned on (upload_id, row_no) first; that key is unique
+    apart from the copies, so no partition is skewed, and the de-duplication
+    then runs after the shuffle with no wasted map-side aggregation (copies are
+    rare). ``distinct`` over whole rows is a hash aggregate with no buffer.
     """
-    return table.distinct()
+    return table.repartition("upload_id", "row_no").distinct()
 
 
 def coded_stock_lines(stock_counts: DataFrame) -> DataFrame:
@@ -38,9 +40,8 @@ def coded_stock_lines(stock_counts: DataFrame) -> DataFrame:
     Lines without a code (null or '') are left out; see :func:`uncoded_lines`.
     """
     return (
-        distinct_lines(stock_counts)
+        distinct_lines(stock_counts.where(~is_blank(F.col("item_code"))))
         .withColumn("code", canonical_code(F.col("item_code")))
-        .where(F.col("code").isNotNull())
         .select(
             "upload_id",
             "row_no",
@@ -56,20 +57,26 @@ def coded_stock_lines(stock_counts: DataFrame) -> DataFrame:
 
 def uncoded_lines(stock_counts: DataFrame) -> DataFrame:
     """Distinct stock lines whose barcode is null or '': quarantined, never totalled."""
-    return (
-        distinct_lines(stock_counts)
-        .where(canonical_code(F.col("item_code")).isNull())
-        .select("upload_id", "row_no", "item_code", "qty_raw", "shelf")
+    return distinct_lines(stock_counts.where(is_blank(F.col("item_code")))).select(
+        "upload_id", "row_no", "item_code", "qty_raw", "shelf"
     )
 
 
-def complete_master_rows(product_master: DataFrame) -> DataFrame:
-    """Distinct master rows with a code and a product (null and '' are missing), code canonical."""
-    return (
-        distinct_lines(product_master)
-        .withColumn("code", canonical_code(F.col("item_code")))
-        .where(F.col("code").isNotNull() & F.col("product").isNotNull() & (F.col("product") != ""))
-        .select("upload_id", "row_no", "code", "product", blank_to_null(F.col("shelf")).alias("shelf"))
+def complete_master_rows(product_master: DataFrame, distinct: bool = True) -> DataFrame:
+    """Master rows with a code and a product (null and '' are missing), code canonical.
+
+    With ``distinct`` exact copies are kept once; aggregates that are immune to
+    copies (first row per code) skip that shuffle.
+    """
+    complete = product_master.where(~is_blank(F.col("item_code")) & ~is_blank(F.col("product")))
+    if distinct:
+        complete = distinct_lines(complete)
+    return complete.select(
+        "upload_id",
+        "row_no",
+        canonical_code(F.col("item_code")).alias("code"),
+        "product",
+        blank_to_null(F.col("shelf")).alias("shelf"),
     )
 
 
@@ -77,11 +84,14 @@ def dedup_master(master_rows: DataFrame) -> DataFrame:
     """First complete master row per (upload_id, code): lowest row_no wins, later names are ignored.
 
     ``master_rows`` must already be complete (code and product present), so an
-    incomplete first row never hides a complete later one.
+    incomplete first row never hides a complete later one. A code repeats only a
+    few times in a master, so map-side partial aggregation would gain little:
+    the rows are shuffled on the key first and reduced once after the shuffle.
     """
     first = F.min(F.struct("row_no", "product", "shelf"))
     return (
-        master_rows.groupBy("upload_id", "code")
+        master_rows.repartition("upload_id", "code")
+        .groupBy("upload_id", "code")
         .agg(first.alias("m"))
         .select("upload_id", "code", "m.row_no", "m.product", "m.shelf")
     )

@@ -52,7 +52,7 @@ class TableFlow:
     @cached_property
     def master(self) -> DataFrame:
         """First complete master row per (upload_id, code)."""
-        return line_ops.dedup_master(line_ops.complete_master_rows(self.inv.product_master))
+        return line_ops.dedup_master(line_ops.complete_master_rows(self.inv.product_master, distinct=False))
 
     @cached_property
     def all_totals(self) -> DataFrame:
