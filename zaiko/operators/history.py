@@ -120,12 +120,12 @@ class HistoryStore:
             .select("store_code", F.transform("_files", lambda f: f["file_name"]).alias("file_names"))
         )
         counts = comparison.groupBy("store_code").agg(F.count(F.lit(1)).alias("product_count"))
-        candidates = per_store.join(counts, "store_code").select(
+        candidates = per_store.join(counts, "store_code", "left").select(
             "store_code",
             "file_names",
             run_key(F.col("store_code"), F.col("file_names")).alias("run_key"),
             F.size("file_names").cast("int").alias("file_count"),
-            "product_count",
+            F.coalesce("product_count", F.lit(0).cast("bigint")).alias("product_count"),
             F.lit(saved_at).cast("timestamp").alias("saved_at"),
         )
         return candidates.join(self.runs().select("run_key"), "run_key", "left_anti")

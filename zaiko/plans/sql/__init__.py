@@ -34,9 +34,11 @@ def re2_digit_class() -> str:
     return "[" + "".join(f"\\x{{{a:X}}}" if a == b else f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in ranges) + "]"
 
 
-def _expand(text: str) -> str:
+def render(text: str) -> str:
+    """Fill ``{{block}}`` placeholders and pattern names in a statement."""
+
     def block(match: re.Match) -> str:
-        return _expand((_HERE / f"_{match.group(1)}.sql").read_text())
+        return render((_HERE / f"_{match.group(1)}.sql").read_text())
 
     text = re.sub(r"\{\{(\w+)\}\}", block, text)
     return (
@@ -53,4 +55,4 @@ def available() -> list[str]:
 
 def load(name: str) -> str:
     """The reference SQL of one job, with blocks and patterns filled in."""
-    return _expand((_HERE / f"{name}.sql").read_text())
+    return render((_HERE / f"{name}.sql").read_text())
