@@ -7,11 +7,12 @@ has the same shape for two snapshots or twenty: one aggregate per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zaiko.functions.rates import change_label, change_rate
 from zaiko.functions.shelves import is_usable_shelf, shelf_label, shelf_sort_value
+from zaiko.operators.ranking import number_within
 
 
 def store_slots(sequence: DataFrame) -> DataFrame:
@@ -82,18 +83,20 @@ def align_snapshots(tagged_totals: DataFrame) -> DataFrame:
     )
 
 
-def position_window() -> Window:
+def shelf_order() -> list:
     """Shelf order within a store: numeric shelves by value, the rest last, then by name."""
-    return Window.partitionBy("store_code").orderBy(
-        F.col("shelf_value").asc_nulls_last(), F.col("product").asc()
-    )
+    return [F.col("shelf_value").asc_nulls_last(), F.col("product").asc()]
 
 
-def compare(aligned: DataFrame) -> DataFrame:
-    """Derive shelf label, new flag, delta, rate, rate label and shelf-order position.
+def with_position(rows: DataFrame, name: str = "position") -> DataFrame:
+    """Number each store's rows in shelf order, spreading large stores over many tasks."""
+    return number_within(rows, ["store_code"], shelf_order(), name).withColumn(name, F.col(name).cast("int"))
+
+
+def derive(aligned: DataFrame) -> DataFrame:
+    """Derive shelf label, new flag, delta, rate and rate label (everything but the position).
 
-    ``is_new`` is taken before zero-filling. ``position`` is a rank within the
-    store; the window holds one store's products (its assortment), not its lines.
+    ``is_new`` is taken before zero-filling.
     """
     old_raw = F.col("qty_old")
     old = F.coalesce(old_raw, F.lit(0).cast("bigint"))
@@ -114,7 +117,12 @@ def compare(aligned: DataFrame) -> DataFrame:
         "raw_shelf",
         "first_slot_no",
     ).withColumn("shelf_value", shelf_sort_value(F.col("shelf")))
-    return derived.withColumn("position", F.row_number().over(position_window()).cast("int"))
+    return derived
+
+
+def compare(aligned: DataFrame) -> DataFrame:
+    """The derived comparison with its shelf-order ``position`` within each store."""
+    return with_position(derive(aligned))
 
 
 COMPARISON_COLUMNS = [

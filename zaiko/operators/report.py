@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zaiko.functions.constants import (
@@ -17,6 +17,7 @@ from zaiko.functions.constants import (
 )
 from zaiko.functions.rates import change_direction
 from zaiko.functions.shelves import is_warehouse
+from zaiko.operators.ranking import number_within
 
 
 def comparison_summary(cmp: DataFrame) -> DataFrame:
@@ -61,8 +62,9 @@ def report_rows(rows: DataFrame, reposition: bool = True) -> DataFrame:
     columns stay out of the report.
     """
     if reposition:
-        w = Window.partitionBy("store_code").orderBy(F.col("position"))
-        rows = rows.withColumn("position", F.row_number().over(w).cast("int"))
+        rows = number_within(rows, ["store_code"], [F.col("position")], "_report_position").withColumn(
+            "position", F.col("_report_position").cast("int")
+        )
     return rows.select(
         "store_code",
         "position",

@@ -172,7 +172,7 @@ def top_movers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     ``row_number() <= k`` lets Spark keep only k rows per store in each task
     before the shuffle.
     """
-    cmp = TableFlow.load(spark, tables_dir).comparison
+    cmp = TableFlow.load(spark, tables_dir).derived
     w = Window.partitionBy("store_code").orderBy(F.abs("delta").desc(), F.col("product").asc())
     return (
         cmp.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -183,7 +183,7 @@ def top_movers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
 
 def chain_product_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Across all compared stores, each product's oldest and newest stock and store counts."""
-    cmp = TableFlow.load(spark, tables_dir).comparison
+    cmp = TableFlow.load(spark, tables_dir).derived
     return cmp.groupBy("product").agg(
         F.count(F.lit(1)).alias("stores"),
         F.sum("qty_old").alias("total_old"),
@@ -195,7 +195,7 @@ def chain_product_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shelf_stock_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store and shelf label: products and their oldest and newest stock."""
-    cmp = TableFlow.load(spark, tables_dir).comparison
+    cmp = TableFlow.load(spark, tables_dir).derived
     return cmp.groupBy("store_code", "shelf").agg(
         F.count(F.lit(1)).alias("products"),
         F.sum("qty_old").alias("qty_old"),
@@ -205,7 +205,7 @@ def shelf_stock_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chain_launches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products newly in stock in two or more stores."""
-    cmp = TableFlow.load(spark, tables_dir).comparison.where(flt.new_in_stock())
+    cmp = TableFlow.load(spark, tables_dir).derived.where(flt.new_in_stock())
     return (
         cmp.groupBy("product")
         .agg(

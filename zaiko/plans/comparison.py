@@ -36,7 +36,7 @@ def latest_shelf(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shelf_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Display shelf label per store and product ('倉庫' when the shelf has no digit)."""
     flow = TableFlow.load(spark, tables_dir)
-    return flow.comparison.select("store_code", "product", "shelf")
+    return flow.derived.select("store_code", "product", "shelf")
 
 
 def shelf_sort_order(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def approx_distinct_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_stock_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store, approximate median and 90th percentile of the newest product quantities."""
-    cmp = TableFlow.load(spark, tables_dir).comparison
+    cmp = TableFlow.load(spark, tables_dir).derived
     q = F.percentile_approx("qty_new", [0.5, 0.9], QUANTILE_ACCURACY)
     return cmp.groupBy("store_code").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "store_code", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")

@@ -73,10 +73,15 @@ class TableFlow:
     def aligned(self) -> DataFrame:
         return cmp_ops.align_snapshots(self.tagged_totals)
 
+    @cached_property
+    def derived(self) -> DataFrame:
+        """The comparison without positions, for jobs that do not need shelf order."""
+        return cmp_ops.derive(self.aligned)
+
     @cached_property
     def comparison(self) -> DataFrame:
         """Full comparison with helper columns; see :data:`COMPARISON_COLUMNS` for the public ones."""
-        return cmp_ops.compare(self.aligned)
+        return cmp_ops.with_position(self.derived)
 
 
 class WorkbookFlow(TableFlow):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from zaiko.functions.constants import DECREASE_PRESETS, INCREASE_PRESETS, STOCK_BANDS
 from zaiko.operators import filters as flt
 from zaiko.operators import report as rpt
+from zaiko.operators.compare import with_position
 from zaiko.plans.flows import TableFlow
 
 # Search pattern of the product search view: tea, full-width "minamo", or shelves starting "a-".
@@ -21,24 +22,30 @@ REPORT_FILTERS = {"search": "茶", "stock": None, "change": "increase within 50"
 
 
 def _cmp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The comparison with shelf-order positions."""
     return TableFlow.load(spark, tables_dir).comparison
 
 
+def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The comparison without positions (for views that do not show shelf order)."""
+    return TableFlow.load(spark, tables_dir).derived
+
+
 def comparison_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store: products, up, down, unregistered rows and status over the unfiltered comparison."""
-    return rpt.comparison_summary(_cmp(spark, tables_dir)).select(
+    return rpt.comparison_summary(_rows(spark, tables_dir)).select(
         "store_code", "products", "up", "down", "unregistered", "status"
     )
 
 
 def rate_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rate value and label for every distinct (oldest, newest) quantity pair in the comparisons."""
-    return _cmp(spark, tables_dir).select("qty_old", "qty_new", "rate", "rate_label").distinct()
+    return _rows(spark, tables_dir).select("qty_old", "qty_new", "rate", "rate_label").distinct()
 
 
 def warehouse_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows labelled warehouse, split into no usable shelf at all and a shelf without a digit."""
-    cmp = _cmp(spark, tables_dir)
+    cmp = _rows(spark, tables_dir)
     return cmp.where(F.col("shelf") == "倉庫").select(
         "store_code",
         "product",
@@ -51,7 +58,7 @@ def warehouse_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose product or shelf label matches the search pattern, case-insensitively."""
     return (
-        _cmp(spark, tables_dir)
+        _rows(spark, tables_dir)
         .where(flt.search_predicate(SEARCH_PATTERN))
         .select("store_code", "product", "shelf", "qty_old", "qty_new", "delta", "rate_label")
     )
@@ -59,13 +66,13 @@ def search_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def restocked_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed at exactly zero in the oldest snapshot and in stock again in the newest."""
-    return _cmp(spark, tables_dir).where(flt.restocked()).select("store_code", "product", "shelf", "qty_new")
+    return _rows(spark, tables_dir).where(flt.restocked()).select("store_code", "product", "shelf", "qty_new")
 
 
 def new_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Absent from the oldest snapshot and in stock in the newest, with the first slot it appeared in."""
     return (
-        _cmp(spark, tables_dir)
+        _rows(spark, tables_dir)
         .where(flt.new_in_stock())
         .select("store_code", "product", "shelf", "qty_new", F.col("first_slot_no").cast("int").alias("first_slot_no"))
     )
@@ -73,7 +80,7 @@ def new_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def out_of_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest quantity exactly zero; ``vanished`` when the product had no row in the newest snapshot."""
-    return _cmp(spark, tables_dir).where(flt.out_of_stock()).select(
+    return _rows(spark, tables_dir).where(flt.out_of_stock()).select(
         "store_code", "product", "shelf", "qty_old", "vanished"
     )
 
@@ -86,7 +93,7 @@ def stock_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(flt.stock_band(list(STOCK_BANDS)[0]), F.lit(list(STOCK_BANDS)[0])),
     )
     return (
-        _cmp(spark, tables_dir)
+        _rows(spark, tables_dir)
         .where(F.col("qty_new") >= 1)
         .select("store_code", "product", band.alias("band"), "qty_new")
     )
@@ -109,18 +116,18 @@ def _rate_presets(cmp: DataFrame, presets: list[int], predicate) -> DataFrame:
 
 def decrease_within(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each decrease preset, products whose rate lies in [-pct, 0]."""
-    return _rate_presets(_cmp(spark, tables_dir), DECREASE_PRESETS, flt.decrease_within)
+    return _rate_presets(_rows(spark, tables_dir), DECREASE_PRESETS, flt.decrease_within)
 
 
 def increase_within(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each increase preset, products whose rate lies in [0, pct]."""
-    return _rate_presets(_cmp(spark, tables_dir), INCREASE_PRESETS, flt.increase_within)
+    return _rate_presets(_rows(spark, tables_dir), INCREASE_PRESETS, flt.increase_within)
 
 
 def doubled_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products whose stock at least doubled (rate >= 100)."""
     return (
-        _cmp(spark, tables_dir)
+        _rows(spark, tables_dir)
         .where(flt.increase_at_least())
         .select("store_code", "product", "qty_old", "qty_new", "rate", "rate_label")
     )
@@ -135,17 +142,22 @@ def combined_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store: rows kept by the combined filter set next to all rows."""
-    return flt.match_count(_cmp(spark, tables_dir), **COMBINED_FILTERS)
+    return flt.match_count(_rows(spark, tables_dir), **COMBINED_FILTERS)
+
 
+def filtered_report(rows: DataFrame, search=None, stock=None, change=None) -> DataFrame:
+    """Report rows of the comparison rows matching a filter set, numbered in shelf order.
 
-def filtered_report(cmp: DataFrame, search=None, stock=None, change=None) -> DataFrame:
-    """Report rows of the comparison rows matching a filter set, renumbered in shelf order."""
-    return rpt.report_rows(flt.apply_filters(cmp, search, stock, change), reposition=True)
+    ``rows`` is the comparison without positions; only the matching rows are
+    numbered, so positions run 1..n within each store's report.
+    """
+    kept = with_position(flt.apply_filters(rows, search, stock, change))
+    return rpt.report_rows(kept, reposition=False)
 
 
 def filtered_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report table of rows matching the report filter set, per store, in shelf order."""
-    return filtered_report(_cmp(spark, tables_dir), **REPORT_FILTERS)
+    return filtered_report(_rows(spark, tables_dir), **REPORT_FILTERS)
 
 
 def export_filtered_report(spark: SparkSession, tables_dir: str, out_dir: str, fmt: str = "parquet") -> None:
