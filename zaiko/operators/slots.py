@@ -69,20 +69,48 @@ def previous_upload_of_slot(uploads: DataFrame) -> DataFrame:
 def late_uploads(uploads: DataFrame) -> DataFrame:
     """Uploads that arrived after an upload of a later slot of the same store.
 
-    Built as an equi-join on store_code with a slot and time filter. A store has
-    a handful of uploads, and the uploads table is tiny next to the stock lines.
+    For an upload u in slot s arriving at t, its overtakers are the uploads of
+    the same store with a slot above s that arrived strictly before t. Rather
+    than pairing uploads with each other, every upload v is copied once into
+    each lower slot of its store (a store has a bounded number of slots), and
+    the copies and the uploads of each (store, slot) are ordered by arrival
+    time: a running count and maximum over the copies seen so far give each
+    upload's overtakers. Everything is linear in uploads times slots.
     """
-    timed = uploads.where(F.col("uploaded_at").isNotNull()).select(
-        "upload_id", "store_code", "slot_no", "uploaded_at"
+    timed = uploads.where(F.col("uploaded_at").isNotNull()).select("upload_id", "store_code", "slot_no", "uploaded_at")
+    slots = timed.select("store_code", F.col("slot_no").alias("probe_slot")).distinct()
+    copies = timed.join(slots, "store_code").where(F.col("probe_slot") < F.col("slot_no")).select(
+        "store_code",
+        "probe_slot",
+        "uploaded_at",
+        F.lit(None).cast("bigint").alias("upload_id"),
+        F.col("slot_no").alias("overtaker_slot"),
+        F.lit(1).alias("kind"),
     )
-    later = timed.select(
-        "store_code", F.col("slot_no").alias("_o_slot"), F.col("uploaded_at").alias("_o_at")
+    probes = timed.select(
+        "store_code",
+        F.col("slot_no").alias("probe_slot"),
+        "uploaded_at",
+        "upload_id",
+        F.lit(None).cast("int").alias("overtaker_slot"),
+        F.lit(0).alias("kind"),
     )
-    return (
-        timed.join(later, "store_code")
-        .where((F.col("_o_slot") > F.col("slot_no")) & (F.col("_o_at") < F.col("uploaded_at")))
-        .groupBy("upload_id", "store_code", "slot_no", "uploaded_at")
-        .agg(F.count(F.lit(1)).alias("overtaken_by"), F.max("_o_slot").alias("latest_overtaker_slot"))
+    # At equal arrival times an upload comes before the copies: only strictly earlier ones count.
+    w = Window.partitionBy("store_code", "probe_slot").orderBy("uploaded_at", "kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    running = probes.unionByName(copies).select(
+        "*",
+        F.sum("kind").over(w).alias("overtaken_by"),
+        F.max("overtaker_slot").over(w).alias("latest_overtaker_slot"),
+    )
+    return running.where((F.col("kind") == 0) & (F.col("overtaken_by") > 0)).select(
+        "upload_id",
+        "store_code",
+        F.col("probe_slot").alias("slot_no"),
+        "uploaded_at",
+        F.col("overtaken_by").cast("bigint").alias("overtaken_by"),
+        F.col("latest_overtaker_slot").cast("int").alias("latest_overtaker_slot"),
     )
 
 
