@@ -1,11 +1,16 @@
 """Pairs of sets with a high Jaccard similarity, by MinHash banding plus exact verification.
 
-Each set's MinHash signature is a grouped ``min`` (partial aggregation, no set
-is ever collected). Signatures are cut into bands; sets sharing a band value
-become candidate pairs, and every candidate's Jaccard similarity is then
-computed exactly from the members, so reported values are exact and only
-recall is probabilistic. With ``rows_per_band`` = 2 and 48 bands a pair at
-Jaccard 0.55 is missed with probability below 1e-7.
+Signatures use one-permutation hashing: each item is hashed once, the hash
+picks one of ``num_hashes`` bins, and a set's signature holds the smallest
+hash per bin. That is a grouped ``min`` over (set, bin) with map-side partial
+aggregation, one row per item (no set is collected, no item is repeated per
+hash function). Empty bins are filled from the next non-empty bin (rotation),
+tagged with the distance, so small sets still compare bin by bin.
+Signatures are cut into bands; sets sharing a band value become candidate
+pairs, and every candidate's Jaccard similarity is then computed exactly from
+the members, so reported values are exact and only recall is probabilistic.
+With ``rows_per_band`` = 2 and 48 bands a pair at Jaccard 0.55 is missed with
+probability of the order of 1e-7.
 """
 
 from __future__ import annotations
@@ -13,12 +18,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zaiko.session import shared_dir
+
 
 def minhash_signatures(members: DataFrame, set_col: str, item_col: str, num_hashes: int) -> DataFrame:
-    """(set, hash_no, value): the minimum of each seeded hash over the set's items."""
-    hashes = F.transform(F.sequence(F.lit(0), F.lit(num_hashes - 1)), lambda i: F.struct(i.alias("i"), F.xxhash64(i, F.col(item_col)).alias("h")))
-    exploded = members.select(set_col, F.explode(hashes).alias("x"))
-    return exploded.groupBy(set_col, F.col("x.i").alias("hash_no")).agg(F.min("x.h").alias("value"))
+    """(set, hash_no, value): one-permutation MinHash signature with rotation densification."""
+    h = F.xxhash64(F.lit(0x5EED), F.col(item_col))
+    binned = members.select(
+        set_col, F.pmod(h, F.lit(num_hashes)).cast("int").alias("bin"), F.xxhash64(F.lit(0x0B1), h).alias("h")
+    )
+    sparse = binned.groupBy(set_col, "bin").agg(F.min("h").alias("h"))
+    per_set = sparse.groupBy(set_col).agg(F.map_from_entries(F.collect_list(F.struct("bin", "h"))).alias("_m"))
+
+    def filled(i):
+        steps = F.transform(
+            F.sequence(F.lit(0), F.lit(num_hashes - 1)),
+            lambda k: F.struct(k.alias("k"), F.try_element_at("_m", F.pmod(i + k, F.lit(num_hashes))).alias("h")),
+        )
+        first = F.get(F.filter(steps, lambda e: e["h"].isNotNull()), 0)
+        return F.struct(i.alias("hash_no"), F.xxhash64(first["k"], first["h"]).alias("value"))
+
+    dense = per_set.select(set_col, F.explode(F.transform(F.sequence(F.lit(0), F.lit(num_hashes - 1)), filled)).alias("_sig"))
+    return dense.select(set_col, F.col("_sig.hash_no").alias("hash_no"), F.col("_sig.value").alias("value"))
 
 
 def candidate_pairs(signatures: DataFrame, set_col: str, rows_per_band: int) -> DataFrame:
@@ -57,7 +78,13 @@ def similar_pairs(
     rows_per_band: int = 2,
     bands: int = 48,
 ) -> DataFrame:
-    """Pairs (a < b) of sets whose exact Jaccard similarity is at least ``threshold``."""
+    """Pairs (a < b) of sets whose exact Jaccard similarity is at least ``threshold``.
+
+    The distinct members are checkpointed once, since both the signatures and
+    the exact verification read them.
+    """
+    shared_dir(members.sparkSession)
+    members = members.select(set_col, item_col).distinct().checkpoint()
     sigs = minhash_signatures(members, set_col, item_col, rows_per_band * bands)
     pairs = candidate_pairs(sigs, set_col, rows_per_band)
     return exact_jaccard(pairs, members, set_col, item_col).where(F.col("jaccard") >= threshold)
