@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zaiko.functions.constants import (
     LONE_STOCK_LABEL,
@@ -18,6 +19,7 @@ from zaiko.functions.constants import (
 from zaiko.functions.rates import change_direction
 from zaiko.functions.shelves import is_warehouse
 from zaiko.operators.ranking import number_within
+from zaiko.sources.schemas import QUANTITIES
 
 
 def comparison_summary(cmp: DataFrame) -> DataFrame:
@@ -79,13 +81,36 @@ def report_rows(rows: DataFrame, reposition: bool = True) -> DataFrame:
     )
 
 
-def write_report(report: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write the report table partitioned by store; a store with no rows writes nothing."""
-    writer = report.write.mode("overwrite").partitionBy("store_code")
+def write_report(report: DataFrame, path: str, fmt: str = "parquet", by: str = "store_code") -> None:
+    """Write the report table partitioned by store (or run); a store with no rows writes nothing.
+
+    CSV keeps a header row; its array columns are written as JSON text.
+    """
     if fmt == "csv":
         flat = report.withColumn("quantities", F.to_json("quantities")).withColumn(
             "quantity_labels", F.to_json("quantity_labels")
         )
-        flat.write.mode("overwrite").partitionBy("store_code").option("header", True).csv(path)
+        flat.write.mode("errorifexists").partitionBy(by).option("header", True).csv(path)
     else:
-        writer.parquet(path)
+        report.write.mode("errorifexists").partitionBy(by).parquet(path)
+
+
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("store_code", T.StringType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("product_label", T.StringType()),
+        T.StructField("shelf", T.StringType()),
+        T.StructField("quantities", QUANTITIES),
+        T.StructField("delta", T.LongType()),
+        T.StructField("rate_label", T.StringType()),
+        T.StructField("direction", T.StringType()),
+        T.StructField("warehouse", T.BooleanType()),
+        T.StructField("quantity_labels", T.ArrayType(T.StringType())),
+    ]
+)
+
+
+def read_report(spark, path: str) -> DataFrame:
+    """A written Parquet report, read back with its explicit schema."""
+    return spark.read.schema(REPORT_SCHEMA).parquet(path).select(*REPORT_SCHEMA.fieldNames())

@@ -13,6 +13,7 @@ from zaiko.functions.constants import REPORT_FIXED_LABELS
 from zaiko.operators.compare import COMPARISON_COLUMNS
 from zaiko.operators.report import quantity_labels
 from zaiko.plans.flows import TableFlow, WorkbookFlow
+from zaiko.sources import schemas
 
 
 def product_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,3 +77,31 @@ def report_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.transform("_s", lambda s: s["label"]).alias("snapshot_labels"),
         F.array(*[F.lit(x) for x in REPORT_FIXED_LABELS]).alias("fixed_labels"),
     )
+
+
+def write_comparison(cmp: DataFrame, out_dir: str) -> None:
+    """Write comparison rows partitioned by store; only the stores present are replaced."""
+    spark = cmp.sparkSession
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    cmp.select(*COMPARISON_COLUMNS).write.mode("overwrite").partitionBy("store_code").parquet(out_dir)
+
+
+def read_comparison(spark: SparkSession, out_dir: str) -> DataFrame:
+    """A written comparison, read back with its explicit schema (for filter and report jobs)."""
+    return spark.read.schema(schemas.COMPARISON).parquet(out_dir).select(*COMPARISON_COLUMNS)
+
+
+def run_store_comparison(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the table stores' comparison (partitioned by store) and the stores left uncompared."""
+    from zaiko.plans.ingest import stores_not_compared
+
+    write_comparison(TableFlow.load(spark, tables_dir).comparison, f"{out_dir}/comparison")
+    stores_not_compared(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/stores_not_compared")
+
+
+def run_workbook_comparison(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Decode and check the workbooks, then write their stores' comparison partitioned by store."""
+    from zaiko.plans.ingest import run_workbook_ingest
+
+    run_workbook_ingest(spark, tables_dir, f"{out_dir}/ingest")
+    write_comparison(WorkbookFlow.load(spark, tables_dir).comparison, f"{out_dir}/comparison")

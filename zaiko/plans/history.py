@@ -84,7 +84,7 @@ def history_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_history_reports(spark: SparkSession, history_dir: str, out_dir: str) -> None:
     """Write one report table per saved run (partitioned by run_seq)."""
     replayed = HistoryStore(spark, history_dir).replay()
-    history_report_rows(replayed).write.mode("overwrite").partitionBy("run_seq").parquet(out_dir)
+    rpt.write_report(history_report_rows(replayed), out_dir, by="run_seq")
 
 
 def history_report_rows(replayed: DataFrame) -> DataFrame:

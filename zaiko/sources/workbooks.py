@@ -184,7 +184,7 @@ def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """Workbook files of a landing folder laid out as ``<folder>/<upload_id>/<file name>``.
 
     Returns (upload_id, file_name, content). ``binaryFile`` lists the folder on
-    the driver and reads file contents on the executors; the upload id comes
+    the Spark driver and reads file contents on the executors; the upload id comes
     from the parent folder's name, so equal file names of different uploads
     never mix.
     """
