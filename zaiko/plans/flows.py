@@ -15,6 +15,7 @@ from zaiko.operators import compare as cmp_ops
 from zaiko.operators import lines as line_ops
 from zaiko.operators import sheets as sheet_ops
 from zaiko.operators import slots as slot_ops
+from zaiko.session import shared_dir
 from zaiko.sources.tables import Inventory
 
 
@@ -119,14 +120,19 @@ class WorkbookFlow(TableFlow):
 
     @cached_property
     def status(self) -> DataFrame:
-        """Load outcome per workbook upload with a file (error_code null when it loads)."""
-        return sheet_ops.load_status(self.files, self.bound)
+        """Load outcome per workbook upload with a file (error_code null when it loads).
+
+        One row per upload, carrying the chosen sheets and bound column positions.
+        It feeds the projections, the valid snapshots and the ingest counts, so it
+        is checkpointed once instead of re-deriving sheets and bindings for each.
+        """
+        shared_dir(self.inv.uploads.sparkSession)
+        return sheet_ops.load_status(self.files, self.bound).checkpoint()
 
     @cached_property
     def loaded(self) -> DataFrame:
-        """Bound sheets of the uploads that load."""
-        ok = self.status.where(F.col("error_code").isNull()).select("upload_id")
-        return self.bound.join(ok, "upload_id", "left_semi")
+        """Chosen sheets and bound positions of the uploads that load."""
+        return self.status.where(F.col("error_code").isNull())
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -138,7 +144,7 @@ class WorkbookFlow(TableFlow):
 
     @cached_property
     def valid(self) -> DataFrame:
-        ok = self.status.where(F.col("error_code").isNull()).select("upload_id")
+        ok = self.loaded.select("upload_id")
         return (
             self.slots.where("has_file")
             .join(ok, "upload_id", "left_semi")
