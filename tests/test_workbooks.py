@@ -1,6 +1,5 @@
 """Workbook files decoded on executors, then compared end to end."""
 
-import os
 
 import pytest
 

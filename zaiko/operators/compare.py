@@ -15,23 +15,6 @@ from zaiko.functions.shelves import is_usable_shelf, shelf_label, shelf_sort_val
 from zaiko.operators.ranking import number_within
 
 
-def store_slots(sequence: DataFrame) -> DataFrame:
-    """Per comparable store: its valid slot numbers ascending, oldest and newest.
-
-    ``sequence`` is the output of :func:`zaiko.operators.slots.snapshot_sequence`.
-    A store has a handful of slots, so the per-store list is small.
-    """
-    return (
-        sequence.where("comparable")
-        .groupBy("store_code")
-        .agg(
-            F.array_sort(F.collect_list("slot_no")).alias("slots"),
-            F.min("slot_no").alias("oldest_slot"),
-            F.max("slot_no").alias("newest_slot"),
-        )
-    )
-
-
 def snapshot_totals(totals: DataFrame, sequence: DataFrame) -> DataFrame:
     """Product totals of the comparable stores' valid snapshots, tagged with store and slot.
 

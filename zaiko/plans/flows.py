@@ -90,21 +90,12 @@ class WorkbookFlow(TableFlow):
 
     source = "workbook"
 
-    @cached_property
-    def workbooks(self) -> DataFrame:
-        """Chosen workbook uploads with a file: the ones that get decoded."""
-        return self.slots.where("has_file")
-
     @cached_property
     def files(self) -> DataFrame:
         """Every workbook upload row with a file (chosen or replaced): what ingest decodes."""
         u = self.inv.uploads
         return u.where((F.col("source") == "workbook") & F.col("file_name").isNotNull())
 
-    @cached_property
-    def catalog(self) -> DataFrame:
-        return sheet_ops.sheet_catalog(self.inv.sheet_rows)
-
     @cached_property
     def roles(self) -> DataFrame:
         return sheet_ops.sheet_roles(self.files, self.inv.sheet_rows)
@@ -150,8 +141,3 @@ class WorkbookFlow(TableFlow):
             .join(ok, "upload_id", "left_semi")
             .select("store_code", "slot_no", "upload_id", "file_name")
         )
-
-
-def flow_for(spark: SparkSession, tables_dir: str, source: str) -> TableFlow:
-    inv = Inventory.load(spark, tables_dir)
-    return WorkbookFlow(inv) if source == "workbook" else TableFlow(inv)
