@@ -20,26 +20,30 @@ def slot_upsert(uploads: DataFrame) -> DataFrame:
     """One row per (store_code, slot_no): the upload that replaced all others in the slot.
 
     ``replaced`` counts the other uploads of the slot; ``has_file`` tells whether
-    the chosen upload carries a file. The uploads table has one row per upload
-    file, so it is partitioned on store_code once; the slot windows here and
-    the per-store windows of :func:`snapshot_sequence` reuse that partitioning.
+    the chosen upload carries a file. The latest upload is a ``max_by`` over the
+    slot, so map-side partial aggregation keeps even a slot with very many
+    re-uploads from landing whole in one task.
     """
-    slot = Window.partitionBy("store_code", "slot_no")
-    latest_first = slot.orderBy(F.coalesce("uploaded_at", _earliest()).desc(), F.col("upload_id").desc())
-    ranked = uploads.repartition("store_code").select(
-        "store_code",
-        "slot_no",
-        "upload_id",
-        "source",
-        "file_name",
-        F.col("file_name").isNotNull().alias("has_file"),
-        (F.count(F.lit(1)).over(slot) - 1).cast("int").alias("replaced"),
-        "main_sheet",
-        "master_sheet",
-        "uploaded_at",
-        F.row_number().over(latest_first).alias("_rank"),
+    chosen = F.max_by(
+        F.struct("upload_id", "source", "file_name", "main_sheet", "master_sheet", "uploaded_at"),
+        _arrival_order(),
+    )
+    return (
+        uploads.groupBy("store_code", "slot_no")
+        .agg(chosen.alias("c"), (F.count(F.lit(1)) - 1).cast("int").alias("replaced"))
+        .select(
+            "store_code",
+            "slot_no",
+            F.col("c.upload_id").alias("upload_id"),
+            F.col("c.source").alias("source"),
+            F.col("c.file_name").alias("file_name"),
+            F.col("c.file_name").isNotNull().alias("has_file"),
+            "replaced",
+            F.col("c.main_sheet").alias("main_sheet"),
+            F.col("c.master_sheet").alias("master_sheet"),
+            F.col("c.uploaded_at").alias("uploaded_at"),
+        )
     )
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def previous_upload_of_slot(uploads: DataFrame) -> DataFrame:
@@ -123,9 +127,10 @@ def snapshot_sequence(valid: DataFrame) -> DataFrame:
     """Order a store's valid snapshots and mark oldest, newest and comparability.
 
     ``valid`` has one row per valid snapshot: store_code, slot_no, upload_id,
-    file_name. Per-store figures are window aggregates over the store, so the
-    whole sequence needs a single exchange on store_code. Also carried: the
-    store's valid slots ascending (``slots``), ``oldest_slot`` and ``newest_slot``.
+    file_name. Per-store figures are window aggregates over the store; a store
+    has one row per slot here, so each window is as small as its slot list.
+    Also carried: the store's valid slots ascending (``slots``), ``oldest_slot``
+    and ``newest_slot``.
     """
     store = Window.partitionBy("store_code")
     seq = valid.select(
