@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zaiko.operators.joins import join_small
 from zaiko.session import shared_dir
 
 
@@ -47,7 +48,7 @@ def number_within(df: DataFrame, groups: list[str], order: list, name: str, star
     sizes = indexed.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_base"))
     earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", *groups, "_base", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    numbered = indexed.join(offsets, ["_pid", *groups]) if groups else indexed.join(F.broadcast(offsets), "_pid")
+    numbered = join_small(indexed, offsets, ["_pid", *groups])
     value = F.col("_idx") - F.col("_base") + F.col("_off") + F.lit(start)
     return numbered.withColumn(name, value.cast("bigint")).drop("_pid", "_idx", "_base", "_off")
 

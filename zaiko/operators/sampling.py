@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zaiko.operators.joins import join_small
+
 _TWO_63 = float(2**63)
 _TWO_64 = float(2**64)
 # Band half-width in standard deviations of the count below a threshold.
@@ -40,7 +42,7 @@ def sample_per_group(df: DataFrame, group: str, tiebreak: str, size: Column, see
         F.least(F.lit(1.0), (F.col("_k") + spread) / F.col("n")).alias("_hi"),
     )
     counted = (
-        u.join(bounds, group)
+        join_small(u, bounds, group)
         .groupBy(group)
         .agg(
             F.count_if(F.col("_u") < F.col("_lo")).alias("_below"),
@@ -58,7 +60,7 @@ def sample_per_group(df: DataFrame, group: str, tiebreak: str, size: Column, see
         F.when(covered, F.col("_hi")).otherwise(F.lit(2.0)).alias("_hi"),
         F.when(covered, F.col("_below")).otherwise(F.lit(0)).alias("_below"),
     )
-    tagged = u.join(final_bounds, group)
+    tagged = join_small(u, final_bounds, group)
     certain = tagged.where(F.col("_u") < F.col("_lo"))
     band = tagged.where((F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi")))
     w = Window.partitionBy(group).orderBy("_u", tiebreak)

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zaiko.operators.joins import join_small
 from zaiko.session import shared_dir
 
 
@@ -61,11 +62,9 @@ def exact_jaccard(pairs: DataFrame, members: DataFrame, set_col: str, item_col:
     shared = left.join(items.withColumnRenamed("_s", "b"), ["b", "_item"]).groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("_inter")
     )
-    with_sizes = (
-        pairs.join(shared, ["a", "b"], "left")
-        .join(sizes.withColumnRenamed("_s", "a").withColumnRenamed("_size", "_sa"), "a")
-        .join(sizes.withColumnRenamed("_s", "b").withColumnRenamed("_size", "_sb"), "b")
-    )
+    with_shared = pairs.join(shared, ["a", "b"], "left")
+    with_a = join_small(with_shared, sizes.withColumnRenamed("_s", "a").withColumnRenamed("_size", "_sa"), "a")
+    with_sizes = join_small(with_a, sizes.withColumnRenamed("_s", "b").withColumnRenamed("_size", "_sb"), "b")
     inter = F.coalesce(F.col("_inter"), F.lit(0))
     return with_sizes.select("a", "b", (inter / (F.col("_sa") + F.col("_sb") - inter)).alias("jaccard"))
 
