@@ -108,3 +108,12 @@ def test_replay_export_keeps_saved_positions(spark, sf_small):
         by_run.setdefault(r["run_seq"], []).append(r["position"])
     for positions in by_run.values():
         assert sorted(positions) == list(range(1, len(positions) + 1))
+
+
+def test_replay_one_run(spark, flow, scratch):
+    store = HistoryStore(spark, scratch)
+    store.save(flow.comparison, flow.sequence, history.SAVED_AT)
+    first = store.runs().where("run_seq = 1").collect()[0]
+    one = store.replay(run_seq=1)
+    assert {r["store_code"] for r in one.select("store_code").distinct().collect()} == {first["store_code"]}
+    assert one.count() == first["product_count"]

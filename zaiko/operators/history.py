@@ -90,9 +90,15 @@ class HistoryStore:
         gen = self.generation()
         return self._read("runs", RUNS_SCHEMA).where(F.col("generation") == gen)
 
-    def replay(self) -> DataFrame:
-        """Saved comparison rows of every current run, tagged with its run_seq."""
+    def replay(self, run_seq: int | None = None) -> DataFrame:
+        """Saved comparison rows of every current run (or of one run), tagged with its run_seq.
+
+        ``run_rows`` is partitioned by save batch and joined on it, so replaying
+        one run lets Spark prune the other batches' partitions.
+        """
         runs = self.runs().select("run_key", "batch", "run_seq")
+        if run_seq is not None:
+            runs = runs.where(F.col("run_seq") == run_seq)
         rows = self._read("run_rows", ROWS_SCHEMA)
         return rows.join(runs, ["run_key", "batch"]).select("run_seq", *SAVED_ROW_COLUMNS)
 
