@@ -41,15 +41,20 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint folder so later calls agree.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if not configured and context is not None:
+        configured = context.getCheckpointDir()
     if configured:
+        if context is not None and not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if context is None or not context.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="zaiko-shared-")
-    spark.sparkContext.setCheckpointDir(folder)
+    context.setCheckpointDir(folder)
     spark.conf.set("spark.checkpoint.dir", folder)
     return folder
 
