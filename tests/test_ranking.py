@@ -10,7 +10,6 @@ def test_hot_group_is_numbered_exactly(spark):
     # Made-up rows: group 'hot' has 20000 rows, the others a handful.
     rows = [("hot", i, f"p{i:05d}") for i in range(20000)] + [(f"g{g}", i, f"q{i}") for g in range(5) for i in range(3)]
     df = spark.createDataFrame(rows, "g string, v long, p string").repartition(13)
-    spark.conf.set("spark.sql.shuffle.partitions", "16")
     out = number_within(df, ["g"], [F.col("v").desc(), F.col("p")], "n").collect()
     by_group = {}
     for r in out:
