@@ -223,3 +223,12 @@ def test_anomaly_scores_flag_an_injected_miscount(spark):
     flagged = {(r["slot_no"], r["product"]) for r in scores.where("flagged").collect()}
     assert (4, "item7") in flagged
     assert len(flagged) <= 3
+
+
+def test_components_on_a_long_rename_chain(spark):
+    # Made-up chain: n000 - c0 - n001 - c1 - ... - n120, plus a separate pair.
+    edges = [(f"n{i:03d}", f"c{i}") for i in range(120)] + [(f"n{i + 1:03d}", f"c{i}") for i in range(120)] + [("x", "z")]
+    df = spark.createDataFrame(edges, "name string, code string")
+    got = {r["name"]: r["label"] for r in name_components(df).collect()}
+    assert {got[f"n{i:03d}"] for i in range(121)} == {"n000"}
+    assert got["x"] == "x"
