@@ -88,3 +88,36 @@ def test_cell_texts(tmp_path):
 def test_broken_bytes_give_no_rows():
     assert list(decode_workbook(1, b"PK\x03\x04 broken")) == []
     assert list(decode_workbook(1, b"")) == []
+
+
+def test_inline_and_rich_text_and_absolute_targets():
+    import io
+    import zipfile
+
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr(
+            "xl/workbook.xml",
+            f'<workbook {ns} xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
+            '<sheets><sheet name="在庫" sheetId="1" r:id="rId7"/></sheets></workbook>',
+        )
+        zf.writestr(
+            "xl/_rels/workbook.xml.rels",
+            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            '<Relationship Id="rId7" Type="worksheet" Target="/xl/worksheets/data.xml"/></Relationships>',
+        )
+        zf.writestr(
+            "xl/sharedStrings.xml",
+            f'<sst {ns}><si><r><t>商品</t></r><r><t>名</t></r><rPh sb="0" eb="2"><t>ショウヒン</t></rPh></si></sst>',
+        )
+        zf.writestr(
+            "xl/worksheets/data.xml",
+            f'<worksheet {ns}><sheetData>'
+            '<row r="2"><c r="B2" t="s"><v>0</v></c><c r="C2" t="inlineStr"><is><t>qty</t></is></c></row>'
+            '<row r="3"><c r="B3" t="e"><v>#N/A</v></c><c r="C3"><v>4.0</v></c></row>'
+            "</sheetData></worksheet>",
+        )
+    rows = list(decode_workbook(3, buf.getvalue()))
+    # The first present row is the header; columns keep their sheet positions, so column A is blank.
+    assert rows == [(3, 0, "在庫", 0, [None, "商品名", "qty"]), (3, 0, "在庫", 1, [None, None, "4"])]
