@@ -138,7 +138,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> t
 
 
 def score_quality(docs: DataFrame, ratios: np.ndarray, weights: np.ndarray) -> DataFrame:
-    """(doc_id, score) for each row of ``docs``: (doc_id, body). An empty text scores by the bias alone."""
+    """The rows of ``docs`` with ``score`` instead of ``body``. An empty text scores by the bias alone."""
     model = docs.sparkSession.sparkContext.broadcast((ratios, weights))  # of fixed size
 
     def make():
@@ -152,14 +152,18 @@ def held_out(id_column: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def trained_scores(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """(doc_id, score) of ``docs`` by a model learnt from the labelled documents of ``tables_dir`` outside the held-out third."""
+def scored_rows(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """All rows and columns of ``docs`` with their ``score``.
+
+    The model learns from the labelled documents of ``tables_dir`` outside the
+    held-out third.
+    """
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out())
     model = fit(id_and_body(documents(spark, tables_dir)), labels.select("doc_id", F.col("quality").alias("label")))
-    return score_quality(id_and_body(docs), *model)
+    return score_quality(docs.withColumn("body", F.coalesce(docs["text"].cast("binary"), F.lit(b""))), *model)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of all documents: (doc_id, held_out, score, predicted)."""
-    scores = trained_scores(spark, documents(spark, tables_dir), tables_dir)
+    scores = scored_rows(spark, documents(spark, tables_dir).select("doc_id", "text"), tables_dir)
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
