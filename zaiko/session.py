@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -60,13 +60,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def fresh_subdir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder below the shared folder, for one run's outputs."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
-
-        return f"{base}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    """A new path below the shared folder for one run's outputs; Spark's writers create it."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
