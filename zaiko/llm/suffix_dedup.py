@@ -23,8 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from zaiko.llm.texts import documents, id_and_body, slices
-from zaiko.session import shared_dir
+from zaiko.llm.texts import documents, id_and_body, slices, written
 
 LENGTH = 200
 GRAM = 32
@@ -160,7 +159,11 @@ def find_repeats(batches):
 
     def judged(rows: pa.Table):
         texts, windows = rows.column("text").to_pylist(), rows.column("windows").to_numpy().astype(np.int64)
-        parts = np.split(repeated_windows(texts, windows), np.cumsum(windows)[:-1])
+        # A segment that occurs several times stands in the array twice.
+        copies = np.flatnonzero(rows.column("again").to_numpy())
+        texts += [texts[i] for i in copies]
+        windows = np.r_[windows, windows[copies]]
+        parts = np.split(repeated_windows(texts, windows), np.cumsum(windows)[:-1])[: rows.num_rows]
         hit = np.array([part.any() for part in parts])
         bits = pa.array([np.packbits(part).tobytes() for part in parts if part.any()], pa.binary())
         kept = rows.select(["anchor", "segment"]).filter(pa.array(hit)).append_column("repeats", bits)
@@ -195,10 +198,10 @@ def cut_segments(batches):
             places = np.array([one["place"] for one in asked], np.int64)
             for one, own, start, windows in zip(asked, *(x.tolist() for x in unpack(places, body)), strict=True):
                 if own:
-                    rows.append((one["anchor"], one["segment"], windows, body[start : start + windows + LENGTH - 1]))
-        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
+                    rows.append((one["anchor"], one["segment"], windows, one["again"], body[start : start + windows + LENGTH - 1]))
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary())
         columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
-        yield pa.RecordBatch.from_arrays(columns, names=["anchor", "segment", "windows", "text"])
+        yield pa.RecordBatch.from_arrays(columns, names=["anchor", "segment", "windows", "again", "text"])
 
 
 def remove_spans(body: bytes, marks: list[dict]) -> tuple[bytes, int, int]:
@@ -225,21 +228,16 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     rows are copies of each other. A null, empty or short text loses nothing
     and holds no passage that others could lose.
     """
-    shared_dir(docs.sparkSession)
     bodies = id_and_body(docs, id_col, text_col).withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
-    found = bodies.mapInArrow(read_segments, "anchor bigint, segment bigint, place bigint, doc_id bigint").checkpoint()
-
-    at = F.struct("doc_id", "place")
-    distinct = found.groupBy("anchor", "segment").agg(F.count(F.lit(1)).alias("n"), F.min(at).alias("one"), F.max(at).alias("two"))
-    distinct = distinct.checkpoint()
-    shared = distinct.groupBy("anchor").agg(F.sum("n").alias("total")).where("total > 1").select("anchor")
-    copies = F.when(F.col("n") > 1, F.array("one", "two")).otherwise(F.array("one"))
-    wanted = distinct.join(shared, "anchor").select("anchor", "segment", F.explode(copies).alias("at"))
-    asked = wanted.groupBy(F.col("at.doc_id").alias("doc_id")).agg(
-        F.collect_set(F.struct("anchor", "segment", "at.place")).alias("asked")
-    )
+    found = written(bodies.mapInArrow(read_segments, "anchor bigint, segment bigint, place bigint, doc_id bigint"), "segments")
+    several = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    found = written(found.join(several, "anchor", "left_semi"), "shared-segments")
+
+    distinct = found.groupBy("anchor", "segment").agg(F.min(F.struct("doc_id", "place")).alias("at"), F.count(F.lit(1)).alias("n"))
+    one = F.struct("anchor", "segment", "at.place", (F.col("n") > 1).alias("again"))
+    asked = distinct.groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_list(one).alias("asked"))
     texts = bodies.join(asked, "doc_id").select("body", "asked")
-    cut = texts.mapInArrow(cut_segments, "anchor bigint, segment bigint, windows int, text binary")
+    cut = texts.mapInArrow(cut_segments, "anchor bigint, segment bigint, windows int, again boolean, text binary")
     sorted_cut = cut.repartition("anchor").sortWithinPartitions("anchor")
     repeats = sorted_cut.mapInArrow(find_repeats, "anchor bigint, segment bigint, repeats binary")
     # Copies of a segment have the same repeats.

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from zaiko.session import fresh_subdir
+
 # Texts are handed to Python functions in runs of about this many bytes.
 SLICE_BYTES = 8_000_000
 
@@ -29,6 +31,13 @@ def id_and_body(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
 
 
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """The rows read back from a Parquet table in the shared folder, which is smaller than a checkpoint."""
+    path = fresh_subdir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "body") -> Iterator[pa.RecordBatch]:
     """The same rows in batches of bounded text size (one row at least)."""
     for batch in batches:
