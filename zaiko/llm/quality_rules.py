@@ -28,8 +28,11 @@ BUCKETS = 1 << 17
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+SMOOTHING = 3.0
 # The quantile of trusted documents' scores that sets the threshold.
 LOW_QUANTILE = 0.005
+# Scores down to minus this always pass: such texts fit either wording about as well.
+TOLERANCE = 0.1
 
 
 def ngram_buckets(words: list[bytes]) -> np.ndarray:
@@ -90,8 +93,13 @@ def count_ngrams(marked: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def log_ratios(trusted: np.ndarray, corpus: np.ndarray) -> np.ndarray:
-    """Per bucket, the log of its smoothed share in trusted texts over that in the corpus."""
-    return np.log((trusted + 1) / (trusted.sum() + BUCKETS)) - np.log((corpus + 1) / (corpus.sum() + BUCKETS))
+    """Per bucket, the log of its smoothed share in trusted texts over that in the corpus.
+
+    The corpus counts are scaled to the size of the trusted texts first, so both
+    get the same weight of smoothing and rare n-grams say little either way.
+    """
+    expected = corpus * (trusted.sum() / corpus.sum())
+    return np.log(trusted + SMOOTHING) - np.log(expected + SMOOTHING)
 
 
 def judge_quality(
@@ -124,13 +132,14 @@ def judge_quality(
     scored = per_document(bodies, make, fields).checkpoint()
     worded = scored.join(trusted, "doc_id", "left_semi").where("n_words > 0")
     lowest, median = worded.agg(F.percentile_approx("score", [low, 0.5], 100_000)).first()[0] or (0.0, 0.0)
+    threshold = min(2 * lowest - median, -TOLERANCE)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return scored.select(
         "doc_id",
         *names,
         failed.alias("base_failed"),
         "score",
-        (~failed & (F.col("score") >= 2 * lowest - median)).alias("kept"),
+        (~failed & (F.col("score") >= threshold)).alias("kept"),
     )
 
 
