@@ -126,14 +126,12 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> t
     ratios = np.log((good + 1) / (good.sum() + BUCKETS)) - np.log((bad + 1) / (bad.sum() + BUCKETS))
 
     def learn(batches):
-        rows, classes = [], []
-        for batch in batches:
-            rows += [np.frombuffer(row, np.int32) for row in batch.column("counts").to_pylist()]
-            classes += batch.column("label").to_pylist()
-        weights = fit_hinge(rows, np.array(classes), ratios)
+        known = [row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("counts", "label")), strict=True)]
+        known.sort()  # the same order in every run
+        weights = fit_hinge([np.frombuffer(row, np.int32) for row, _ in known], np.array([label for _, label in known]), ratios)
         yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()])], names=["weights"])
 
-    sample = read.where("block is null").select("counts", "label").orderBy("counts").coalesce(1)
+    sample = read.where("block is null").select("counts", "label").repartition(1)
     return ratios, np.frombuffer(sample.mapInArrow(learn, "weights binary").collect()[0][0])
 
 
