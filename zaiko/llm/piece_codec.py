@@ -36,7 +36,7 @@ MODEL_TYPE, BYTE_FALLBACK = 3, 35
 CHARSMAP, DUMMY_PREFIX, REMOVE_SPACES, ESCAPE_SPACES = 2, 3, 4, 5
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
-CACHED_WORDS = 700_000
+CACHED_WORDS = 250_000
 
 
 def message(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -125,12 +125,13 @@ class PieceCodec:
     def __init__(self, path: str):
         pieces, _, normalizer = read_model(path)
         self.tokenizer = build_tokenizer(path)
-        self.bare = build_tokenizer(path)  # for words of texts that are normalised already
-        self.bare.normalizer = normalizers.Replace(" ", MARK)
+        self.normalizer = self.tokenizer.normalizer
         whole_words = not any(MARK in text.lstrip(MARK) for text, _, _ in pieces)
         own = any(kind == USER_DEFINED for *_, kind in pieces)
         self.words = re.compile(" *[^ ]+| +") if whole_words and not own and normalizer.get(ESCAPE_SPACES, 1) else None
         self.plain = not normalizer.get(CHARSMAP) and not normalizer.get(REMOVE_SPACES, 1)
+        if self.words:  # the tokenizer gets words of texts that are normalised already
+            self.tokenizer.normalizer = normalizers.Replace(" ", MARK)
         self.known: dict[str, bytes] = {}
         self.strip = bool(normalizer.get(DUMMY_PREFIX, 1))
         # What each piece adds to a text; None where the library has to put several bytes together.
@@ -144,7 +145,7 @@ class PieceCodec:
         """The normalised text, still with spaces."""
         if self.plain:
             return " " + text if self.strip else text
-        return self.tokenizer.normalizer.normalize_str(text).replace(MARK, " ")
+        return self.normalizer.normalize_str(text).replace(MARK, " ")
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if self.words is None:
@@ -154,7 +155,7 @@ class PieceCodec:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = list(set(chain.from_iterable(cut)).difference(self.known))
-        for word, encoding in zip(new, self.bare.encode_batch_fast(new, add_special_tokens=False), strict=True):
+        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.known[word] = array("i", encoding.ids).tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in cut]
 

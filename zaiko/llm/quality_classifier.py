@@ -25,7 +25,7 @@ BUCKETS = 1 << 18
 GRAMS = (2, 3, 4, 6)
 REPEATS = (0.02, 0.05, 0.1, 0.2)  # shares of words equal to the one before
 # Most labelled texts that the linear model is fitted on, and passes over them.
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 6_000
 PASSES = 12
 COST = 1.0
 
@@ -60,7 +60,7 @@ def fit_hinge(rows: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray) ->
     weights = np.zeros(BUCKETS + 1)
     signs = np.where(labels == 1, 1.0, -1.0)
     slack = 1 / (2 * COST)
-    vectors = [scaled(row, ratios) for row in rows]
+    vectors = [scaled(row, ratios).astype(np.float32) for row in rows]
     duals, order = np.zeros(len(rows)), np.random.default_rng(11)
     for _ in range(PASSES):
         for i in order.permutation(len(rows)):

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from zaiko.session import fresh_subdir
 
 # Texts are handed to Python functions in runs of about this many bytes.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from zaiko.llm.texts import documents, id_and_body, per_document
 # The pre-tokeniser pattern that belongs to byte-level BPE vocabularies of this kind.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 CACHED_PAIRS = 1_000_000
 
 
