@@ -18,6 +18,7 @@ import re
 import struct
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from zlib import crc32
 
@@ -36,7 +37,7 @@ MODEL_TYPE, BYTE_FALLBACK = 3, 35
 CHARSMAP, DUMMY_PREFIX, REMOVE_SPACES, ESCAPE_SPACES = 2, 3, 4, 5
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
-CACHED_WORDS = 250_000
+CACHED_WORDS = 200_000
 
 
 def message(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -170,6 +171,12 @@ class PieceCodec:
         return texts
 
 
+@lru_cache(1)
+def shared_codec(path: str) -> tuple[PieceCodec, SentencePieceProcessor]:
+    """One codec for all tasks of a worker, so that its words stay known."""
+    return PieceCodec(path), SentencePieceProcessor(model_file=path)
+
+
 def encode_pieces(
     docs: DataFrame, model: str, parity_every: int = 64, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -185,7 +192,7 @@ def encode_pieces(
     """
 
     def make():
-        codec, peer = PieceCodec(model), SentencePieceProcessor(model_file=model)
+        codec, peer = shared_codec(model)
 
         def work(bodies: list[bytes]):
             texts = [body.decode("utf-8", "replace") for body in bodies]

@@ -46,6 +46,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "body") -> Iterator[
             step = -(-batch.num_rows // sizes)
             for start in range(0, batch.num_rows, step):
                 yield batch.slice(start, step)
+        del batch
+        pa.default_memory_pool().release_unused()  # workers live on after their task
 
 
 def per_document(rows: DataFrame, make: Callable, fields: list[tuple[str, pa.DataType]]) -> DataFrame:

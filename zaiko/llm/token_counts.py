@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import lru_cache
 from itertools import accumulate
 
 import pyarrow as pa
@@ -206,6 +207,12 @@ class PrefixCounter:
         return places[k] + max(i for i, n in enumerate(inner) if counts[k] + n <= limit)
 
 
+@lru_cache(1)
+def shared_counter(path: str) -> PrefixCounter:
+    """One counter for all tasks of a worker, so that its words stay known."""
+    return PrefixCounter(path)
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_bytes, n_tokens, over_limit, limit_chars) for each row of ``docs``.
 
@@ -216,7 +223,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512, id_col: str
     """
 
     def make():
-        counter = PrefixCounter(tokenizer)
+        counter = shared_counter(tokenizer)
 
         def work(bodies: list[bytes]):
             texts = [body.decode("utf-8", "replace") for body in bodies]
