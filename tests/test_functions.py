@@ -89,3 +89,9 @@ def test_rate_label_matches_python_formatting(spark):
         rate = ((n - o) / o) * 100
         want = f"+{rate:.1f}%" if rate > 0 else f"{rate:.1f}%"
         assert got[(o, n)] == want, (o, n)
+
+
+def test_many_decimals_truncate_toward_zero(spark):
+    texts = ["0.9999999999999999999", "-7.99999999999999999999", " .5 ", "+12.", "1e2", "99999999999999999999", "-0.2"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(coerce_quantity(F.col("t"))).collect()
+    assert [r[0] for r in rows] == [0, -7, 0, 12, 100, 0, 0]

@@ -8,7 +8,7 @@ from xlsx_builder import write_xlsx
 from zaiko.operators.compare import COMPARISON_COLUMNS
 from zaiko.plans.flows import WorkbookFlow
 from zaiko.sources.tables import Inventory
-from zaiko.sources.workbooks import decode_workbook, decode_workbooks, read_workbook_files
+from zaiko.sources.workbooks import decode_workbook, decode_workbooks, read_workbook_files, unreadable_files
 
 
 def _num(text):
@@ -119,5 +119,26 @@ def test_inline_and_rich_text_and_absolute_targets():
             "</sheetData></worksheet>",
         )
     rows = list(decode_workbook(3, buf.getvalue()))
-    # The first present row is the header; columns keep their sheet positions, so column A is blank.
-    assert rows == [(3, 0, "在庫", 0, [None, "商品名", "qty"]), (3, 0, "在庫", 1, [None, None, "4"])]
+    # Rows and columns keep their positions in the sheet, so row 1 and column A are blank.
+    cells = [[None, None, None], [None, "商品名", "qty"], [None, None, "4"]]
+    assert rows == [(3, 0, "在庫", row_no, row) for row_no, row in enumerate(cells)]
+
+
+def test_bad_files_do_not_stop_the_others(spark, tmp_path):
+    """The damaged, encrypted and sheetless files are made up for this test."""
+    write_xlsx(str(tmp_path / "good.xlsx"), [("A", [["x", 1.5], [None, None], ["y", 1e20]])])
+    good = (tmp_path / "good.xlsx").read_bytes()
+    sheet = good.index(b"xl/worksheets/sheet1.xml") + len("xl/worksheets/sheet1.xml")
+    damaged = good[:sheet] + b"\xff" * 20 + good[sheet + 20 :]
+    encrypted = bytearray(good)
+    for mark, flags in ((b"PK\x03\x04", 6), (b"PK\x01\x02", 8)):
+        at = -1
+        while (at := good.find(mark, at + 1)) >= 0:
+            encrypted[at + flags] |= 1
+    write_xlsx(str(tmp_path / "bare.xlsx"), [])
+    files = [(1, damaged), (2, good), (3, bytes(encrypted)), (4, (tmp_path / "bare.xlsx").read_bytes()), (5, None), (6, b"text")]
+    files = spark.createDataFrame([(i, None if c is None else bytearray(c)) for i, c in files], "upload_id long, content binary")
+    rows = decode_workbooks(files)
+    found = [(r.upload_id, r.row_no, r.cells) for r in rows.orderBy("row_no").collect()]
+    assert found == [(2, 0, ["x", "1.5"]), (2, 1, [None, None]), (2, 2, ["y", "100000000000000000000"])]
+    assert {r.upload_id for r in unreadable_files(files, rows).collect()} == {1, 3, 4, 5, 6}

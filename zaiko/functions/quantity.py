@@ -33,8 +33,10 @@ def number_value(text: Column) -> Column:
 def coerce_quantity(text: Column) -> Column:
     """Whole quantity: numbers truncate toward zero; junk, blanks and values outside bigint are 0.
 
-    The text is read as an exact decimal so that truncation never suffers from
-    binary rounding.
+    Without an exponent the digits before the point are the answer, however many
+    decimals follow. With one, the text is read as an exact decimal.
     """
-    exact = _number_text(text).try_cast("decimal(38,18)").try_cast("bigint")
+    plain = _number_text(text)
+    digits = F.regexp_extract(plain, r"^([+-]?[0-9]+)", 1).try_cast("bigint")
+    exact = F.when(plain.rlike("[eE]"), plain.try_cast("decimal(38,18)").try_cast("bigint")).otherwise(digits)
     return F.coalesce(F.when(is_number(text), exact), F.lit(0).cast("bigint"))

@@ -27,6 +27,7 @@ _MODULES = {
         "uncoded_lines",
         "repeated_lines",
         "table_ingest",
+        "workbook_scan",
         "sheet_catalog",
         "sheet_roles",
         "column_bindings",

@@ -12,6 +12,7 @@ from zaiko.operators import sheets as sheet_ops
 from zaiko.operators import slots as slot_ops
 from zaiko.plans.flows import TableFlow, WorkbookFlow
 from zaiko.sources.tables import Inventory
+from zaiko.sources.workbooks import decode_workbooks
 
 
 # ---------------------------------------------------------------- flat tables
@@ -220,3 +221,9 @@ def reupload_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("old_qty") != F.col("new_qty"))
         .withColumn("diff", F.col("new_qty") - F.col("old_qty"))
     )
+
+
+def workbook_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sheet rows of every raw workbook file that can be read."""
+    files = spark.read.parquet(f"{tables_dir}/workbook_files.parquet").select(F.col("file_id").alias("upload_id"), "content")
+    return decode_workbooks(files).withColumnRenamed("upload_id", "file_id")

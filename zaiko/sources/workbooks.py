@@ -22,6 +22,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -72,10 +73,13 @@ def _text_of(node) -> str:
 
 
 def _number_text(raw: str) -> str:
+    """A stored number as a plain decimal: no exponent and no needless zeros."""
     value = float(raw)
-    if math.isfinite(value) and value == int(value) and abs(value) < 1e16:
-        return str(int(value))
-    return repr(value)
+    if not math.isfinite(value):
+        return raw
+    text = format(Decimal(repr(value)), "f")
+    text = text.rstrip("0").rstrip(".") if "." in text else text
+    return "0" if text == "-0" else text
 
 
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
@@ -124,7 +128,10 @@ def _cell_value(cell, strings: list[str]) -> str | None:
 
 
 def _sheet_rows(zf: zipfile.ZipFile, part: str, strings: list[str]) -> list[list[str | None]]:
-    """Rows of one sheet from its first present row to its last, blank rows included."""
+    """Rows of one sheet from row 1 to its last non-blank one, blank rows between included.
+
+    Error cells come out as null but are not blank: they count for the extent.
+    """
     rows: dict[int, dict[int, str | None]] = {}
     with zf.open(part) as handle:
         for _, elem in ElementTree.iterparse(handle):
@@ -139,16 +146,16 @@ def _sheet_rows(zf: zipfile.ZipFile, part: str, strings: list[str]) -> list[list
                     match = _CELL_REF.match(ref)
                     position = _column_index(match.group(1))
                 value = _cell_value(cell, strings)
-                if value is not None:
+                if value or cell.get("t") == "e":
                     cells[position] = value
                 position += 1
             rows[index] = cells
             elem.clear()
-    if not rows:
+    last = max((i for i, c in rows.items() if c), default=0)
+    if not last:
         return [[]]
-    first, last = min(rows), max(rows)
     width = max((max(c) + 1 for c in rows.values() if c), default=0)
-    return [[rows.get(i, {}).get(j) for j in range(width)] for i in range(first, last + 1)]
+    return [[rows.get(i, {}).get(j) for j in range(width)] for i in range(1, last + 1)]
 
 
 def decode_workbook(upload_id: int, content: bytes) -> Iterator[tuple]:
@@ -157,7 +164,7 @@ def decode_workbook(upload_id: int, content: bytes) -> Iterator[tuple]:
         with zipfile.ZipFile(io.BytesIO(content)) as zf:
             strings = _shared_strings(zf)
             decoded = [(name, _sheet_rows(zf, part, strings)) for name, part in _sheet_paths(zf)]
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError, IndexError, TypeError):
+    except Exception:  # damaged, encrypted and foreign files fail in many ways, and must not stop the others
         return
     for sheet_no, (name, rows) in enumerate(decoded):
         for row_no, cells in enumerate(rows):
@@ -180,6 +187,12 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     return files.select(F.col("upload_id").cast("bigint"), "content").mapInArrow(_decode_batches, schemas.SHEET_ROWS)
 
 
+def unreadable_files(files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """(upload_id, error) of the files that gave no rows; the error is 'open'."""
+    missing = files.select("upload_id").join(sheet_rows.select("upload_id").distinct(), "upload_id", "left_anti")
+    return missing.withColumn("error", F.lit("open"))
+
+
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """Workbook files of a landing folder laid out as ``<folder>/<upload_id>/<file name>``.
 

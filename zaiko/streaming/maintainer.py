@@ -37,10 +37,13 @@ from zaiko.sources.tables import Inventory
 
 _KINDS = {"uploads": schemas.UPLOADS, "stock_counts": schemas.STOCK_COUNTS, "product_master": schemas.PRODUCT_MASTER}
 
+# Arrival times decide which re-upload wins, so all microseconds are kept.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def _envelope(df: DataFrame, kind: str) -> DataFrame:
     """Tag a stream's rows with their table and pack them into one struct column."""
-    return df.select(F.lit(kind).alias("kind"), F.col("upload_id"), F.to_json(F.struct(*df.columns)).alias("payload"))
+    return df.select(F.lit(kind).alias("kind"), F.col("upload_id"), F.to_json(F.struct(*df.columns), _EXACT_TIMES).alias("payload"))
 
 
 def read_arrivals(spark: SparkSession, folders: dict[str, str], files_per_trigger: int | None = None) -> DataFrame:
@@ -74,7 +77,7 @@ class ComparisonMaintainer:
 
     def _store(self, batch: DataFrame, kind: str, batch_id: int) -> None:
         schema = _KINDS[kind]
-        rows = batch.where(F.col("kind") == kind).select(F.from_json("payload", schema).alias("r")).select("r.*")
+        rows = batch.where(F.col("kind") == kind).select(F.from_json("payload", schema, _EXACT_TIMES).alias("r")).select("r.*")
         rows.write.mode("overwrite").parquet(f"{self.state_dir}/{kind}/batch={batch_id}")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -99,27 +102,23 @@ class ComparisonMaintainer:
             product_master=self._state("product_master", batch_id).join(ids, "upload_id", "left_semi"),
         )
         flow = TableFlow(inv)
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        flow.comparison.select(*COMPARISON_COLUMNS).write.mode("overwrite").partitionBy("store_code").parquet(
-            f"{self.output_dir}/comparison"
-        )
-        # Alerts of touched stores are rewritten whole, so retracted alerts vanish; a store
-        # that has no alert now gets an empty marker row so its old partition is replaced too.
+        # Touched stores are rewritten whole. Each gets a marker row, so that the old rows of
+        # a store that has no comparison or no alert any more are replaced too.
+        marked = stores.select("store_code", F.lit(False).alias("_live"))
+        rows = flow.comparison.select(*COMPARISON_COLUMNS, F.lit(True).alias("_live"))
+        self._replace(rows.unionByName(marked, allowMissingColumns=True), "comparison")
         alerts = stockout_alerts(flow).withColumn("_live", F.lit(True))
-        markers = stores.select(
-            "store_code",
-            F.lit(None).cast("int").alias("slot_no"),
-            F.lit(None).cast("string").alias("product"),
-            F.lit(None).cast("int").alias("prev_slot_no"),
-            F.lit(None).cast("bigint").alias("prev_qty"),
-            F.lit(False).alias("_live"),
-        )
-        alerts.unionByName(markers).write.mode("overwrite").partitionBy("store_code").parquet(
-            f"{self.output_dir}/alerts"
-        )
+        self._replace(alerts.unionByName(marked, allowMissingColumns=True), "alerts")
+
+    def _replace(self, rows: DataFrame, name: str) -> None:
+        """Overwrite the partitions of the stores in ``rows``, and no others."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("store_code").parquet(f"{self.output_dir}/{name}")
 
     def comparison(self) -> DataFrame:
-        return self.spark.read.schema(schemas.COMPARISON).parquet(f"{self.output_dir}/comparison").select(*COMPARISON_COLUMNS)
+        schema = T.StructType([*schemas.COMPARISON.fields, T.StructField("_live", T.BooleanType())])
+        rows = self.spark.read.schema(schema).parquet(f"{self.output_dir}/comparison")
+        return rows.where("_live").select(*COMPARISON_COLUMNS)
 
     def alerts(self) -> DataFrame:
         return (
