@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
 import regex
@@ -150,29 +151,29 @@ class PrefixCounter:
         parts = self.cut.split(text)
         return len(parts) - 1 + sum(map(self.plain_count, parts))
 
-    def stops(self, text: str) -> tuple[list[int], list[int]]:
-        """Places where an encoding can be cut whatever follows, and the tokens before each.
+    def stops(self, text: str) -> Iterator[tuple[int, int]]:
+        """Places where an encoding can be cut whatever follows, each with the tokens before it.
 
-        Those are the ends of special strings and the places where white space
-        begins after something else.
+        Those are the start, the ends of special strings and the places where
+        white space begins after something else.
         """
-        places, counts, at, total = [0], [0], 0, 0
-        specials = [m.span() for m in self.cut.finditer(text)] if self.cut else []
-        for start, end in [*specials, (len(text), len(text))]:
-            for word in self.words.findall(text[at:start]):
-                if at > places[-1] and self.spaces.match(word).end() and not self.spaces.match(text[at - 1]).end():
-                    places.append(at)
-                    counts.append(total)
+        yield 0, 0
+        at = total = 0
+        blank = True  # whether white space stands before ``at``, or nothing that could be cut off
+        for start, end in chain((m.span() for m in self.cut.finditer(text)) if self.cut else (), [(len(text), len(text))]):
+            for match in self.words.finditer(text[at:start]):
+                word = match[0]
+                if not blank and self.spaces.match(word).end():
+                    yield at, total
                 at, total = at + len(word), total + self.totals[word]
+                blank = self.spaces.match(word[-1]).end() > 0
             if end > start:
-                at, total = end, total + 1
-                places.append(at)
-                counts.append(total)
-        return places, counts
+                at, total, blank = end, total + 1, True
+                yield at, total
 
     def prefix_counts(self, text: str) -> list[int]:
         """Tokens of text[:i] for every number of characters i."""
-        places, counts = self.stops(text)
+        places, counts = zip(*self.stops(text), strict=True)
         out = [0]
         for place, before, stop in zip(places, counts, [*places[1:], len(text)], strict=True):
             out += [before + n for n in self.stretch(text[place:stop])[1:]]
@@ -200,11 +201,13 @@ class PrefixCounter:
 
     def fits(self, text: str, limit: int) -> int:
         """Characters of the longest prefix with at most ``limit`` tokens."""
-        places, counts = self.stops(text)
-        k = max(i for i, n in enumerate(counts) if n <= limit)
-        stop = places[k + 1] if k + 1 < len(places) else len(text)
-        inner = self.stretch(text[places[k] : stop])
-        return places[k] + max(i for i, n in enumerate(inner) if counts[k] + n <= limit)
+        place, before, stop = 0, 0, len(text)
+        for at, count in self.stops(text):
+            if count > limit:
+                stop = at
+                break
+            place, before = at, count
+        return place + max(i for i, n in enumerate(self.stretch(text[place:stop])) if before + n <= limit)
 
 
 @lru_cache(1)
