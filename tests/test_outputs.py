@@ -1,5 +1,9 @@
 """Written outputs read back unchanged; reruns replace instead of duplicating."""
 
+import csv
+import os
+
+import golden
 from support import spark_rows
 from zaiko.operators import report as rpt
 from zaiko.plans import comparison, ingest, views
@@ -23,11 +27,20 @@ def test_report_round_trip_and_empty_stores_write_nothing(spark, sf_small, scrat
     assert written == stores_with_rows
 
 
-def test_csv_report_has_header(spark, sf_small, scratch):
+def test_csv_report_is_the_spreadsheet_a_user_opens(spark, scratch):
+    flow = TableFlow(golden.table_inventory(spark))
+    report = rpt.report_rows(flow.comparison)
     out = f"{scratch}/csv"
-    rpt.write_report(views.filtered_report_export(spark, sf_small), out, fmt="csv")
-    df = spark.read.option("header", True).csv(out)
-    assert "product_label" in df.columns and "quantity_labels" in df.columns
+    rpt.write_report(report, out, fmt="csv")
+    rows = sorted(report.collect(), key=lambda r: r["position"])
+    (folder,) = [name for name in os.listdir(out) if name.startswith("store_code=")]
+    (name,) = [name for name in os.listdir(f"{out}/{folder}") if name.endswith(".txt")]
+    with open(f"{out}/{folder}/{name}", encoding="utf-8", newline="") as file:
+        lines = list(csv.reader(file))
+    assert lines[0] == ["商品名", "棚番", "旧在庫", "中間在庫1", "新在庫", "増減数", "変動率(%)"]
+    assert lines[1:] == [
+        [r["product_label"], r["shelf"], *[str(q["qty"]) for q in r["quantities"]], str(r["delta"]), r["rate_label"]] for r in rows
+    ]
 
 
 def test_table_ingest_rerun_writes_each_upload_once(spark, sf_small, scratch):

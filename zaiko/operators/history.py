@@ -3,11 +3,11 @@
 Layout under the history folder:
 
 - ``runs/``: one row per saved run (store_code, file_names, run_key, run_seq,
-  saved_at, file_count, product_count, batch, generation). Appending here is
-  the commit of a save.
+  saved_at, file_count, product_count, batch, generation).
+- ``commits/``: one row per save batch, appended last. Runs of a batch without
+  its row are invisible, so a save counts whole or not at all.
 - ``run_rows/batch=<id>/``: the saved comparison rows of the runs of one save
-  batch, written before the batch's runs are appended. Rows of a batch that
-  never reached ``runs`` are invisible, so a failed save can simply be retried.
+  batch, written first. A save that stopped partway can simply be retried.
 - ``generations/``: one row per clear. Listing shows the runs of the latest
   generation only, so clearing never deletes files and both tables stay
   readable with their schemas.
@@ -56,6 +56,7 @@ ROWS_SCHEMA = T.StructType(
 GENERATIONS_SCHEMA = T.StructType(
     [T.StructField("generation", T.LongType()), T.StructField("cleared_at", T.TimestampType())]
 )
+COMMITS_SCHEMA = T.StructType([T.StructField("batch", T.StringType())])
 SAVED_ROW_COLUMNS = ["store_code", "product", "shelf", "quantities", "delta", "rate_label", "position"]
 
 
@@ -86,9 +87,10 @@ class HistoryStore:
         return int(row[0]) if row and row[0] is not None else 0
 
     def runs(self) -> DataFrame:
-        """Runs of the current generation."""
+        """Committed runs of the current generation."""
         gen = self.generation()
-        return self._read("runs", RUNS_SCHEMA).where(F.col("generation") == gen)
+        runs = self._read("runs", RUNS_SCHEMA).where(F.col("generation") == gen)
+        return runs.join(self._read("commits", COMMITS_SCHEMA), "batch", "left_semi")
 
     def replay(self, run_seq: int | None = None) -> DataFrame:
         """Saved comparison rows of every current run (or of one run), tagged with its run_seq.
@@ -139,15 +141,23 @@ class HistoryStore:
     def write_rows(self, comparison: DataFrame, pending: DataFrame, batch: str) -> None:
         """Write the saved rows of the pending runs as one batch (invisible until committed)."""
         rows = comparison.select(*SAVED_ROW_COLUMNS).join(pending.select("store_code", "run_key"), "store_code")
+        self.write_keyed_rows(rows, batch)
+
+    def write_keyed_rows(self, rows: DataFrame, batch: str) -> None:
+        """Write comparison rows that carry their run's ``run_key`` as one batch."""
         rows.select("run_key", *SAVED_ROW_COLUMNS).write.mode("errorifexists").parquet(
             f"{self.root}/run_rows/batch={batch}"
         )
 
-    def commit_runs(self, pending: DataFrame, batch: str) -> None:
-        """Number the pending runs after the saved ones, in store_code order, and append them."""
+    def commit_runs(self, pending: DataFrame, batch: str, order: list | None = None) -> None:
+        """Number the pending runs after the saved ones, by default in store_code order, and publish them.
+
+        The runs may be appended as several files; the single row added to
+        ``commits`` afterwards makes them all visible at once.
+        """
         gen = self.generation()
         last = self.runs().agg(F.max("run_seq")).first()[0] or 0
-        numbered = number_rows(pending, [F.col("store_code").asc()], "run_seq", start=last + 1)
+        numbered = number_rows(pending, order or [F.col("store_code").asc()], "run_seq", start=last + 1)
         numbered.select(
             "store_code",
             "file_names",
@@ -159,6 +169,7 @@ class HistoryStore:
             F.lit(batch).alias("batch"),
             F.lit(gen).cast("bigint").alias("generation"),
         ).write.mode("append").parquet(f"{self.root}/runs")
+        self.spark.range(0, 1, 1, 1).select(F.lit(batch).alias("batch")).write.mode("append").parquet(f"{self.root}/commits")
 
     def save(self, comparison: DataFrame, sequence: DataFrame, saved_at) -> str:
         """Save every store's comparison whose run key is new; returns the batch id.

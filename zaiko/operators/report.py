@@ -11,6 +11,7 @@ from zaiko.functions.constants import (
     MIDDLE_STOCK_LABEL,
     NEW_STOCK_LABEL,
     OLD_STOCK_LABEL,
+    REPORT_FIXED_LABELS,
     REPORT_NAME_WIDTH,
     STATUS_CHECK,
     STATUS_OK,
@@ -81,16 +82,41 @@ def report_rows(rows: DataFrame, reposition: bool = True) -> DataFrame:
     )
 
 
+def report_lines(report: DataFrame, by: str) -> DataFrame:
+    """Reports as lines of cell texts: ``by``, line_no, cells.
+
+    ``report`` has rows numbered from 1 in ``position`` within each report.
+    Line 0 holds the headers; it comes from the report's first row, so a report
+    without rows has no lines at all.
+    """
+    name, shelf, change, rate = (F.lit(label) for label in REPORT_FIXED_LABELS)
+    headers = F.concat(F.array(name, shelf), quantity_labels(F.size("quantities")), F.array(change, rate))
+    cells = F.concat(
+        F.array("product_label", "shelf"),
+        F.transform("quantities", lambda q: q["qty"].cast("string")),
+        F.array(F.col("delta").cast("string"), F.col("rate_label")),
+    )
+    own = F.struct(F.col("position").cast("int").alias("line_no"), cells.alias("cells"))
+    first = F.struct(F.lit(0).alias("line_no"), headers.alias("cells"))
+    lines = F.when(F.col("position") == 1, F.array(first, own)).otherwise(F.array(own))
+    return report.select(by, F.explode(lines).alias("line")).select(by, "line.line_no", "line.cells")
+
+
+def write_report_files(lines: DataFrame, path: str, by: str) -> None:
+    """Write report lines as one CSV text file per report, in a folder named by ``by``."""
+    quoted = F.transform("cells", lambda c: F.concat(F.lit('"'), F.replace(F.coalesce(c, F.lit("")), F.lit('"'), F.lit('""')), F.lit('"')))
+    ordered = lines.repartition(by).sortWithinPartitions(by, "line_no")
+    ordered.select(by, F.array_join(quoted, ",").alias("value")).write.mode("errorifexists").partitionBy(by).text(path)
+
+
 def write_report(report: DataFrame, path: str, fmt: str = "parquet", by: str = "store_code") -> None:
     """Write the report table partitioned by store (or run); a store with no rows writes nothing.
 
-    CSV keeps a header row; its array columns are written as JSON text.
+    As ``csv`` each report is one file to open in a spreadsheet: its headers,
+    then its rows in order, with one column per count.
     """
     if fmt == "csv":
-        flat = report.withColumn("quantities", F.to_json("quantities")).withColumn(
-            "quantity_labels", F.to_json("quantity_labels")
-        )
-        flat.write.mode("errorifexists").partitionBy(by).option("header", True).csv(path)
+        write_report_files(report_lines(report, by), path, by)
     else:
         report.write.mode("errorifexists").partitionBy(by).parquet(path)
 

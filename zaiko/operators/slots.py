@@ -11,7 +11,7 @@ def _earliest() -> Column:
     return F.lit("0001-01-01 00:00:00").cast("timestamp")
 
 
-def _arrival_order() -> Column:
+def arrival_order() -> Column:
     """Later arrival wins; a missing arrival time ranks lowest; ties go to the greater id."""
     return F.struct(F.coalesce(F.col("uploaded_at"), _earliest()).alias("at"), F.col("upload_id").alias("id"))
 
@@ -26,7 +26,7 @@ def slot_upsert(uploads: DataFrame) -> DataFrame:
     """
     chosen = F.max_by(
         F.struct("upload_id", "source", "file_name", "main_sheet", "master_sheet", "uploaded_at"),
-        _arrival_order(),
+        arrival_order(),
     )
     return (
         uploads.groupBy("store_code", "slot_no")

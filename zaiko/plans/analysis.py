@@ -32,6 +32,29 @@ def unknown_code_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def unknown_code_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each barcode missing from a store's master, the name most uploads of the chain give it.
+
+    Names are counted per (code, name) first, so a barcode that every master
+    lists collapses before it is reduced to its best name. Ties go to the
+    smallest name; a code that no master names keeps a null product.
+    """
+    flow = TableFlow.load(spark, tables_dir)
+    named = flow.master.join(flow.valid.select("upload_id"), "upload_id", "left_semi")
+    per_name = named.groupBy("code", "product").agg(F.count(F.lit(1)).alias("uploads"))
+    best = per_name.groupBy("code").agg(
+        F.min(F.struct((-F.col("uploads")).alias("rank"), "product")).alias("best"), F.count(F.lit(1)).alias("names")
+    )
+    unknown = unknown_code_audit(spark, tables_dir).select("store_code", "code")
+    return unknown.join(best, "code", "left").select(
+        "store_code",
+        "code",
+        F.col("best.product").alias("product"),
+        F.coalesce(-F.col("best.rank"), _zero()).alias("uploads"),
+        F.coalesce(F.col("names") - 1, _zero()).alias("other_names"),
+    )
+
+
 def master_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Barcodes with two or more product texts across a store's valid masters or repeated rows."""
     flow = TableFlow.load(spark, tables_dir)
@@ -203,6 +226,56 @@ def shelf_stock_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("warehouse", F.col("shelf") == WAREHOUSE)
 
 
+def stockout_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each product was out of stock: runs of zero quantity right after a count of 1 or more.
+
+    A spell lies between two neighbouring non-zero counts of the product, so it
+    is read off the aligned quantities of one row; the end of the list closes a
+    spell that lasts until the newest snapshot. No shuffle beyond the alignment.
+    """
+    aligned = TableFlow.load(spark, tables_dir).aligned.select("store_code", "product", "quantities")
+    counts = F.transform("quantities", lambda q, i: F.struct(i.alias("at"), q["qty"].alias("qty")))
+    end = F.struct(F.size("quantities").alias("at"), F.lit(None).cast("bigint").alias("qty"))
+    stocked = aligned.withColumn("_c", F.concat(F.filter(counts, lambda c: c["qty"] != 0), F.array(end)))
+    gaps = F.transform("_c", lambda c, i: F.struct(c.alias("before"), F.get("_c", i + 1).alias("after")))
+
+    def is_spell(gap):
+        return (gap["before"]["qty"] >= 1) & (gap["after"]["at"] - gap["before"]["at"] >= 2)
+
+    spells = stocked.select("store_code", "product", "quantities", F.explode(F.filter(gaps, is_spell)).alias("g"))
+    first, last = F.col("g.before.at") + 1, F.col("g.after.at") - 1
+    return spells.select(
+        "store_code",
+        "product",
+        F.get("quantities", first)["slot_no"].alias("from_slot_no"),
+        F.get("quantities", last)["slot_no"].alias("to_slot_no"),
+        (last - first + 1).cast("int").alias("snapshots"),
+        F.col("g.before.qty").alias("qty_before"),
+        F.col("g.after.qty").alias("qty_after"),
+    )
+
+
+def transfer_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product a store is out of, the store of the chain holding the most of it.
+
+    One aggregate per product names the store (ties: smallest store code), and
+    one join brings it to the stores that are out. Unknown barcodes are not one
+    product and are left out.
+    """
+    cmp = TableFlow.load(spark, tables_dir).derived.select("store_code", "product", "qty_new")
+    cmp = cmp.where(F.col("product") != UNREGISTERED)
+    holders = cmp.where(F.col("qty_new") >= 1).groupBy("product").agg(
+        F.min(F.struct((-F.col("qty_new")).alias("rank"), "store_code")).alias("most"), F.count(F.lit(1)).alias("stores")
+    )
+    return cmp.where(flt.out_of_stock()).join(holders, "product").select(
+        "store_code",
+        "product",
+        F.col("most.store_code").alias("from_store"),
+        (-F.col("most.rank")).alias("from_qty"),
+        "stores",
+    )
+
+
 def chain_launches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products newly in stock in two or more stores."""
     cmp = TableFlow.load(spark, tables_dir).derived.where(flt.new_in_stock())

@@ -57,9 +57,11 @@ _MODULES = {
         "combined_filters",
         "match_count",
         "filtered_report_export",
+        "requested_reports",
     ],
     "zaiko.plans.analysis": [
         "unknown_code_audit",
+        "unknown_code_names",
         "master_name_conflicts",
         "rename_candidates",
         "shelf_moves",
@@ -71,6 +73,8 @@ _MODULES = {
         "chain_product_rollup",
         "shelf_stock_summary",
         "chain_launches",
+        "stockout_spells",
+        "transfer_sources",
     ],
     "zaiko.plans.history": [
         "history_save",
@@ -80,6 +84,10 @@ _MODULES = {
         "history_clear",
         "history_report_export",
     ],
+    "zaiko.plans.backfill": [
+        "history_backfill",
+        "comparison_history_diff",
+    ],
     "zaiko.plans.estimates": [
         "approx_distinct_products",
         "approx_stock_quantiles",

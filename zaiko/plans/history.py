@@ -81,10 +81,10 @@ def history_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history_report_rows(saved_history(spark, tables_dir).replay())
 
 
-def export_history_reports(spark: SparkSession, history_dir: str, out_dir: str) -> None:
+def export_history_reports(spark: SparkSession, history_dir: str, out_dir: str, fmt: str = "parquet") -> None:
     """Write one report table per saved run (partitioned by run_seq)."""
     replayed = HistoryStore(spark, history_dir).replay()
-    rpt.write_report(history_report_rows(replayed), out_dir, by="run_seq")
+    rpt.write_report(history_report_rows(replayed), out_dir, fmt, by="run_seq")
 
 
 def history_report_rows(replayed: DataFrame) -> DataFrame:

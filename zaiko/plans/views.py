@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from zaiko.functions.constants import DECREASE_PRESETS, INCREASE_PRESETS, STOCK_BANDS
 from zaiko.operators import filters as flt
 from zaiko.operators import report as rpt
+from zaiko.operators import requests as req
 from zaiko.operators.compare import with_position
 from zaiko.plans.flows import TableFlow
+from zaiko.sources import schemas
 
 # Search pattern of the product search view: tea, full-width "minamo", or shelves starting "a-".
 SEARCH_PATTERN = "tea|ｍｉｎａｍｏ|^a-"
@@ -163,3 +165,19 @@ def filtered_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_filtered_report(spark: SparkSession, tables_dir: str, out_dir: str, fmt: str = "parquet") -> None:
     """Write the filtered report partitioned by store; stores without matches write nothing."""
     rpt.write_report(filtered_report_export(spark, tables_dir), out_dir, fmt)
+
+
+def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.schema(schemas.REPORT_REQUESTS).parquet(f"{tables_dir}/report_requests.parquet")
+
+
+def requested_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's report request answered with that user's own filters, headers first, in shelf order."""
+    answers = req.answer_requests(_requests(spark, tables_dir), _rows(spark, tables_dir))
+    return rpt.report_lines(answers.withColumn("product_label", rpt.truncate_name(F.col("product"))), "request_id")
+
+
+def write_requested_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write one CSV report per answered request, and the requests refused for a broken search."""
+    rpt.write_report_files(requested_reports(spark, tables_dir), f"{out_dir}/reports", "request_id")
+    req.refused_requests(_requests(spark, tables_dir)).write.mode("errorifexists").parquet(f"{out_dir}/refused")

@@ -46,6 +46,16 @@ PRODUCT_MASTER = T.StructType(
     ]
 )
 
+REPORT_REQUESTS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("store_code", T.StringType()),
+        T.StructField("search", T.StringType()),
+        T.StructField("stock_preset", T.StringType()),
+        T.StructField("change_preset", T.StringType()),
+    ]
+)
+
 TABLES = {
     "uploads": UPLOADS,
     "sheet_rows": SHEET_ROWS,
