@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from zaiko.llm.histograms import blocks, total
 from zaiko.llm.texts import documents, id_and_body, per_document, slices
+from zaiko.operators.joins import join_small
 from zaiko.session import shared_dir
 
 BUCKETS = 1 << 17
@@ -115,7 +116,8 @@ def judge_quality(
     shared_dir(docs.sparkSession)
     bodies = id_and_body(docs, id_col, text_col)
     trusted = trusted_ids.toDF("doc_id").dropna().distinct().withColumn("trusted", F.lit(True))
-    counts = count_ngrams(bodies.join(trusted, "doc_id", "left").select("body", "trusted"))
+    # Texts stay where they are unless there are too many trusted ids to broadcast.
+    counts = count_ngrams(join_small(bodies, trusted, "doc_id", "left").select("body", "trusted"))
     ratios = log_ratios(*counts) if counts[0].any() else np.zeros(BUCKETS)
 
     def make():
