@@ -34,6 +34,7 @@ def test_counts_equal_the_library_at_every_prefix(vocabularies):
             counts = [len(library.encode(text[:i], add_special_tokens=False).ids) for i in range(len(text) + 1)]
             assert ours.prefix_counts(text) == counts
             assert ours.fits(text, 4) == max(i for i, n in enumerate(counts) if n <= 4)
+            assert ours.count_and_fit(text, 4) == (counts[-1], ours.fits(text, 4))
 
 
 def test_token_query_columns(spark, vocabularies):

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, chain
@@ -209,6 +210,27 @@ class PrefixCounter:
             place, before = at, count
         return place + max(i for i, n in enumerate(self.stretch(text[place:stop])) if before + n <= limit)
 
+    def count_and_fit(self, text: str, limit: int) -> tuple[int, int]:
+        """``count(text)`` and ``fits(text, limit)`` from one cut into words."""
+        if any(s in text for s in self.special):
+            return self.count(text), self.fits(text, limit)
+        words = self.words.findall(text)
+        ends = [0, *accumulate(map(self.totals.__getitem__, words))]
+        if ends[-1] <= limit:
+            return ends[-1], len(text)
+        first = bisect_right(ends, limit) - 1  # the word that exceeds the limit
+        last = first + 1
+        while first and not self.can_cut(words, first):
+            first -= 1
+        while last < len(words) and not self.can_cut(words, last):
+            last += 1
+        table = self.stretch("".join(words[first:last]))
+        return ends[-1], sum(map(len, words[:first])) + max(i for i, n in enumerate(table) if ends[first] + n <= limit)
+
+    def can_cut(self, words: list[str], i: int) -> bool:
+        """Whether white space begins with word i after something else."""
+        return self.spaces.match(words[i]).end() > 0 and not self.spaces.match(words[i - 1][-1]).end()
+
 
 @lru_cache(1)
 def shared_counter(path: str) -> PrefixCounter:
@@ -230,8 +252,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512, id_col: str
 
         def work(bodies: list[bytes]):
             texts = [body.decode("utf-8", "replace") for body in bodies]
-            counts = [counter.count(text) for text in texts]
-            kept = [len(t) if n <= limit else counter.fits(t, limit) for t, n in zip(texts, counts, strict=True)]
+            counts, kept = zip(*(counter.count_and_fit(text, limit) for text in texts), strict=True)
             return [len(b) for b in bodies], counts, [n > limit for n in counts], kept
 
         return work
