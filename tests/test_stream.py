@@ -27,3 +27,14 @@ def test_microseconds_decide_and_empty_comparisons_vanish(spark, scratch):
     # New files without lines replace both slots, so there is nothing left to compare.
     keeper.handle(batch(spark, [(9, 1, 200), (10, 2, 201)], {}), 1)
     assert keeper.comparison().count() == 0
+
+
+def test_refresh_reads_only_buckets_of_the_stores_files(spark, scratch):
+    keeper = ComparisonMaintainer(spark, f"{scratch}/state", f"{scratch}/out")
+    keeper.handle(batch(spark, [(i, i, i) for i in range(1, 9)], dict.fromkeys(range(1, 9), 3)), 0)
+    stock = spark.read.parquet(f"{scratch}/state/stock_counts")
+    of_first = [r.bucket for r in stock.where("upload_id = 1").collect()]
+    part = keeper._state("stock_counts", 0, of_first)
+    assert {r.upload_id for r in part.collect()} == {r.upload_id for r in stock.where(stock.bucket.isin(of_first)).collect()}
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    assert "bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]

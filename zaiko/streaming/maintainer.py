@@ -5,15 +5,16 @@ Parquet files landing in three folders). They are unioned into one stream of
 tagged rows, so one micro-batch sees whatever arrived together, and each
 micro-batch is handled by ``foreachBatch``:
 
-1. the batch's rows are appended to state tables under ``state/<table>/batch=<id>``;
-   a replayed batch (after a restart) overwrites its own partition, so nothing
-   is stored twice;
+1. the batch's rows are appended to state tables under ``state/<table>/batch=<id>``,
+   in a fixed number of buckets by upload; a replayed batch (after a restart)
+   overwrites its own partition, so nothing is stored twice;
 2. the stores touched by the batch are found: stores of new uploads, and stores
    of earlier uploads whose lines or master rows arrived now;
 3. for those stores only, slots are resolved again from every upload received
    so far (a re-upload replaces its slot, a late file takes its own slot
    position), and the comparison and the stock-out alerts are recomputed with
-   the same batch operators as the batch jobs;
+   the same batch operators as the batch jobs, from no other buckets than those
+   of the files that fill the stores' slots;
 4. results are written partitioned by store with dynamic partition overwrite,
    so a store's partition always holds its latest state and an alert that is
    no longer true disappears.
@@ -24,12 +25,13 @@ with the idempotent writes above, a restart neither loses nor repeats an upload.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from zaiko.operators.compare import COMPARISON_COLUMNS
+from zaiko.operators.slots import slot_upsert
 from zaiko.plans.analysis import stockout_alerts
 from zaiko.plans.flows import TableFlow
 from zaiko.sources import schemas
@@ -40,6 +42,13 @@ _KINDS = {"uploads": schemas.UPLOADS, "stock_counts": schemas.STOCK_COUNTS, "pro
 # Arrival times decide which re-upload wins, so all microseconds are kept.
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+# Buckets of uploads that each batch's state is stored in. Existing state keeps its number.
+BUCKETS = 128
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("upload_id"), F.lit(BUCKETS)).cast("int")
+
 
 def _envelope(df: DataFrame, kind: str) -> DataFrame:
     """Tag a stream's rows with their table and pack them into one struct column."""
@@ -65,20 +74,28 @@ class ComparisonMaintainer:
         self.state_dir = state_dir.rstrip("/")
         self.output_dir = output_dir.rstrip("/")
 
-    def _state(self, kind: str, upto_batch: int) -> DataFrame:
-        schema = T.StructType(list(_KINDS[kind].fields) + [T.StructField("batch", T.LongType())])
+    def _state(self, kind: str, upto_batch: int, buckets: list[int] | None = None) -> DataFrame:
+        """Rows received up to a batch, read from the given buckets only (all if None)."""
+        folders = [T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())]
+        schema = T.StructType([*_KINDS[kind].fields, *folders])
         try:
             df = self.spark.read.schema(schema).parquet(f"{self.state_dir}/{kind}")
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return self.spark.createDataFrame([], _KINDS[kind])
             raise
-        return df.where(F.col("batch") <= upto_batch).drop("batch")
+        rows = df.where(F.col("batch") <= upto_batch)
+        if buckets is not None:
+            rows = rows.where(F.col("bucket").isin(buckets))
+        return rows.drop("batch", "bucket")
 
     def _store(self, batch: DataFrame, kind: str, batch_id: int) -> None:
         schema = _KINDS[kind]
         rows = batch.where(F.col("kind") == kind).select(F.from_json("payload", schema, _EXACT_TIMES).alias("r")).select("r.*")
-        rows.write.mode("overwrite").parquet(f"{self.state_dir}/{kind}/batch={batch_id}")
+        # Rebalancing gives each bucket one file, or several where an upload is very large.
+        bucketed = rows.withColumn("bucket", _bucket()).hint("rebalance", "bucket")
+        writer = bucketed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("bucket").parquet(f"{self.state_dir}/{kind}/batch={batch_id}")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -94,12 +111,13 @@ class ComparisonMaintainer:
 
     def _refresh(self, stores: DataFrame, batch_id: int) -> None:
         uploads = self._state("uploads", batch_id).join(stores, "store_code", "left_semi")
-        ids = uploads.select("upload_id")
+        ids = slot_upsert(uploads).where("has_file").select("upload_id")
+        buckets = [row[0] for row in ids.select(_bucket()).distinct().collect()]  # at most BUCKETS numbers
         inv = Inventory(
             uploads=uploads,
             sheet_rows=self.spark.createDataFrame([], schemas.SHEET_ROWS),
-            stock_counts=self._state("stock_counts", batch_id).join(ids, "upload_id", "left_semi"),
-            product_master=self._state("product_master", batch_id).join(ids, "upload_id", "left_semi"),
+            stock_counts=self._state("stock_counts", batch_id, buckets).join(ids, "upload_id", "left_semi"),
+            product_master=self._state("product_master", batch_id, buckets).join(ids, "upload_id", "left_semi"),
         )
         flow = TableFlow(inv)
         # Touched stores are rewritten whole. Each gets a marker row, so that the old rows of
