@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from zaiko.functions.constants import UNREGISTERED
 from zaiko.operators import models
 from zaiko.operators.graph import name_components
+from zaiko.operators.joins import join_small
 from zaiko.operators.sampling import sample_per_group
 from zaiko.operators.similarity import similar_pairs
 from zaiko.plans.flows import TableFlow
@@ -63,8 +64,9 @@ def recount_sample(spark: SparkSession, tables_dir: str, seed: int = RECOUNT_SEE
     lines = flow.lines.join(flow.valid.select("upload_id"), "upload_id", "left_semi").select(
         "upload_id", "row_no", "item_code", "qty_raw", F.col("shelf_raw").alias("shelf")
     )
+    shared_dir(spark)
     size = F.greatest(F.lit(1), F.ceil(F.lit(RECOUNT_SHARE) * F.col("n")))
-    return sample_per_group(lines, "upload_id", "row_no", size, seed)
+    return sample_per_group(lines.checkpoint(), "upload_id", "row_no", size, seed)
 
 
 def similar_assortments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,15 +83,18 @@ def similar_assortments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product names linked through shared barcodes in the valid masters, as clusters."""
     flow = TableFlow.load(spark, tables_dir)
+    shared_dir(spark)
     edges = (
         flow.master.join(flow.valid.select("upload_id"), "upload_id", "left_semi")
         .select(F.col("product").alias("name"), "code")
         .distinct()
+        .checkpoint()
     )
     labels = name_components(edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("names"))
-    codes = edges.join(labels, "name").groupBy("label").agg(F.countDistinct("code").alias("codes"))
-    return labels.join(sizes, "label").join(codes, "label").select(
+    sizes = edges.join(labels, "name").groupBy("label").agg(
+        F.countDistinct("name").alias("names"), F.countDistinct("code").alias("codes")
+    )
+    return join_small(labels, sizes, "label").select(
         F.col("name").alias("product"), F.col("label").alias("cluster"), "names", "codes"
     )
 
@@ -113,4 +118,5 @@ def stockout_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Robust anomaly score of each product total against its history and its store's changes."""
-    return models.anomaly_scores(_series(spark, tables_dir))
+    shared_dir(spark)
+    return models.anomaly_scores(_series(spark, tables_dir).checkpoint())
