@@ -81,11 +81,17 @@ def test_unigram_models(tmp_path):
 def test_encoding_and_decoding_tables(spark, vocabularies):
     path = os.path.join(vocabularies, "piece_bpe_32k.model")
     docs = spark.createDataFrame([(1, "Zwei Wörter\n"), (2, None), (3, "漢\u0001")], "doc_id long, text string")
-    encoded = piece_codec.encode_pieces(docs, path, parity_every=1)
+    encoded = piece_codec.encode_pieces(docs, path)
     assert all(row.round_trip and row.parity for row in encoded.collect())
     assert {tuple(r) for r in piece_codec.decode_pieces(encoded, path).collect()} == {(1, "Zwei Wörter\n"), (2, ""), (3, "漢\u0001")}
 
 
+def test_every_text_is_compared_with_the_library(spark, vocabularies):
+    path = os.path.join(vocabularies, "piece_bpe_32k.model")
+    docs = spark.createDataFrame(list(enumerate(odd_texts(100))), "doc_id long, text string")
+    assert [row.parity for row in piece_codec.encode_pieces(docs, path).collect()] == [True] * 104
+
+
 def plain_spans(text):
     """The base kinds by regular expressions over the whole text."""
     found = {"email": [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]}

@@ -20,7 +20,6 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -177,18 +176,15 @@ def shared_codec(path: str) -> tuple[PieceCodec, SentencePieceProcessor]:
     return PieceCodec(path), SentencePieceProcessor(model_file=path)
 
 
-def encode_pieces(
-    docs: DataFrame, model: str, parity_every: int = 64, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_tokens, token_ids, round_trip, parity) for each row of ``docs``.
 
     ``model`` is the path of a SentencePiece model, readable on every executor.
     ``round_trip`` tells whether decoding the ids gives the text back (models
-    that normalise texts may change them). ``parity`` compares the ids with
-    those of the sentencepiece library for about one in ``parity_every`` texts,
-    chosen by checksum, and is null for the others; a difference is reported,
-    not hidden. A null or empty text has an empty list of ids; repeated rows
-    each get their row.
+    that normalise texts may change them). ``parity`` tells whether the
+    sentencepiece library gives the same ids for the whole text; a difference is
+    reported, not hidden. A null or empty text has an empty list of ids; repeated
+    rows each get their row.
     """
 
     def make():
@@ -198,10 +194,7 @@ def encode_pieces(
             texts = [body.decode("utf-8", "replace") for body in bodies]
             ids = codec.encode(texts)
             back = [a == b for a, b in zip(codec.decode(ids), texts, strict=True)]
-            same = [
-                peer.encode(text) == own.tolist() if crc32(body) % parity_every == 0 else None
-                for body, text, own in zip(bodies, texts, ids, strict=True)
-            ]
+            same = [peer.encode(text) == own.tolist() for text, own in zip(texts, ids, strict=True)]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(ends, np.concatenate(ids))
             return np.diff(ends), lists, back, same
