@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zaiko.llm import line_dedup, mixing, piece_codec, quality_classifier, simhash
-from zaiko.llm.texts import documents
+from zaiko.llm.texts import documents, id_and_body
 from zaiko.session import fresh_subdir
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -36,11 +36,18 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, once if its row is repeated."""
-    groups = simhash.group_near_duplicates(docs)
-    key = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key.alias("_key")).distinct()
-    return docs.select(*COLUMNS, key.alias("_key")).join(first.hint("merge"), "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    """The document with the smallest id of each near-duplicate group, once if its row is repeated.
+
+    Ids may be null or shared by different texts, so rows are told apart by id and text digest.
+    """
+    key, digest = F.coalesce("doc_id", F.lit(-(1 << 63))), F.unhex(F.sha2("body", 256))
+    groups = simhash.group_rows(id_and_body(docs).withColumn("_digest", digest))
+    least = F.min(F.struct(F.col("doc_id").isNull(), key.alias("_key"), "_digest")).alias("least")
+    first = groups.groupBy("component").agg(least).select("least._key", "least._digest")
+    body = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    rows = docs.select(*COLUMNS, key.alias("_key"), F.unhex(F.sha2(body, 256)).alias("_digest"))
+    own = ["_key", "_digest"]
+    return rows.join(first.hint("merge"), own, "left_semi").dropDuplicates(own).drop(*own)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -199,6 +199,15 @@ def test_pipeline_stages(spark, tables):
     assert result.count() > 100 and result.where("not round_trip").count() == 0
 
 
+def test_different_texts_with_null_or_shared_ids_stay(spark):
+    draw = random.Random(12)
+    a, b, c, d = (words(draw, 300) for _ in range(4))
+    rows = [(None, a), (None, b), (1, c), (1, d), (2, c), (None, d), (1, c)]
+    docs = spark.createDataFrame([(i, text, "en", "web", len(text)) for i, text in rows], f"{SCHEMA}, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, a), (0, b), (1, c), (1, d)])
+
+
 OPERATORS = {
     "passages": suffix_dedup.remove_repeated_passages,
     "near duplicates": simhash.group_near_duplicates,

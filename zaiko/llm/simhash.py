@@ -169,12 +169,20 @@ def group_near_duplicates(
     empty text has fingerprint 0 and is linked like any other; repeated rows
     each get their row.
     """
-    shared_dir(docs.sparkSession)
+    return group_rows(id_and_body(docs, id_col, text_col), words, max_bits).select("doc_id", "fingerprint", "component_id")
+
+
+def group_rows(rows: DataFrame, words: int = WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``rows`` of (doc_id, body, ...) without body, with fingerprint, component and component_id.
+
+    ``component`` differs between groups even where they share their smallest id or have none.
+    """
+    shared_dir(rows.sparkSession)
 
     def make():
         return lambda texts: ([fingerprint(text, words) for text in texts],)
 
-    printed = per_document(id_and_body(docs, id_col, text_col), make, [("fingerprint", pa.int64())]).checkpoint()
+    printed = per_document(rows, make, [("fingerprint", pa.int64())]).checkpoint()
     distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
     links = near_links(distinct.select("fingerprint"), max_bits)
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -184,8 +192,8 @@ def group_near_duplicates(
         "fingerprint", "first", F.coalesce("label", "fingerprint").alias("label")
     )
     least = named.groupBy("label").agg(F.min("first").alias("component_id"))
-    ids = named.join(least, "label").select("fingerprint", "component_id")
-    return printed.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    ids = named.join(least, "label").select("fingerprint", F.col("label").alias("component"), "component_id")
+    return printed.join(ids, "fingerprint")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
