@@ -124,6 +124,22 @@ def test_personal_data_equals_plain_search():
     assert [text[a:b] for a, b in found["login"] + found["secret"]] == ["me:pass@host.example", "12ab34cd56ef78"]
 
 
+def test_account_numbers_and_quoted_cues():
+    """Account numbers and passwords here are made up for the test or standard examples."""
+    anchors = personal_data.automaton()
+    for text, value in (
+        ("account: 12345678", "12345678"),
+        ("Account number: 1234 5678 90, thanks", "1234 5678 90"),
+        ("account=user-1234-abcd", "user-1234-abcd"),
+        ("IBAN: DE89 3704 0044 0532 0130 00 at the bank", "DE89 3704 0044 0532 0130 00"),
+        ("iban=GB82WEST12345698765432", "GB82WEST12345698765432"),
+        ("IBAN: DE88 3704 0044 0532 0130 00", None),
+        ('{"password": "made-up-pass-1"}', "made-up-pass-1"),
+        ("on account of 12345678", None),
+    ):
+        assert [text[a:b] for a, b in personal_data.find_spans(text, anchors)["secret"]] == ([value] if value else []), text
+
+
 def test_long_texts_stay_fast():
     """Runs of one anchor character take time in proportion to their length."""
     anchors = personal_data.automaton()

@@ -21,7 +21,7 @@ from zaiko.llm.texts import documents, id_and_body, per_document
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "login", "secret")
-CUES = ("token", "password", "passwd", "secret", "api_key", "apikey", "api-key", "access_key", "iban", "account")
+CUES = ("token", "password", "passwd", "secret", "api_key", "apikey", "api-key", "access_key")
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -30,8 +30,25 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 DIGITS = re.compile(r"[0-9]+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOGIN = re.compile(r"://[^\s/:@]+:[^\s/@]+@[A-Za-z0-9.-]+")
-# After a cue: an assignment and a value without spaces, perhaps in quotes.
-SECRET = re.compile(r"""[\x20]{0,3}[:=][\x20]{0,3}["']?([A-Za-z0-9+/_=.-]{12,})""")
+# After a cue, whose own closing quote may follow: an assignment and a value without spaces, perhaps in quotes.
+SECRET = re.compile(r"""["']?[\x20]{0,3}[:=][\x20]{0,3}["']?([A-Za-z0-9+/_=.-]{12,})""")
+
+# After "account": 5 to 17 digits, perhaps in groups.
+ACCOUNT = re.compile(
+    r"""(?:[\x20_-]?(?:number|no\.?|nr\.?))?["']?[\x20]{0,3}[:=][\x20]{0,3}["']?([0-9](?:[\x20-]?[0-9]){4,16})(?![A-Za-z0-9])""", re.I
+)
+# After "iban": what may be one, perhaps in groups and with words behind it.
+IBAN = re.compile(r"""["']?[\x20]{0,3}[:=]?[\x20]{0,3}["']?([A-Za-z]{2}[0-9]{2}(?:\x20?[A-Za-z0-9]){11,30})""")
+
+
+def iban_end(text: str, start: int, end: int) -> int | None:
+    """Where the longest part of ``text[start:end]`` ends that is whole words and has right check digits."""
+    for stop in range(end, start, -1):
+        if text[stop - 1] != " " and not text[stop : stop + 1].isalnum():
+            plain = text[start:stop].replace(" ", "")
+            if len(plain) >= 15 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1:
+                return stop
+    return None
 
 
 def luhn(digits: str) -> bool:
@@ -50,6 +67,9 @@ def automaton() -> ahocorasick.Automaton:
     for cue in CUES:
         for form in (cue, cue.upper(), cue.capitalize()):
             anchors.add_word(form, "cue")
+    for cue in ("account", "iban"):
+        for form in (cue, cue.upper(), cue.capitalize()):
+            anchors.add_word(form, cue)
     anchors.make_automaton()
     return anchors
 
@@ -94,6 +114,13 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> dict[str, list[tupl
             if last >= free["login"] and (match := LOGIN.match(text, last - 2)):
                 found["login"].append((last + 1, match.end()))
                 free["login"] = match.end()
+        elif anchor == "iban":
+            if last >= free["secret"] and (match := IBAN.match(text, last + 1)) and (end := iban_end(text, *match.span(1))):
+                found["secret"].append((match.start(1), end))
+                free["secret"] = end
+        elif anchor == "account" and last >= free["secret"] and (match := ACCOUNT.match(text, last + 1)):
+            found["secret"].append(match.span(1))
+            free["secret"] = match.end()
         elif last >= free["secret"] and (match := SECRET.match(text, last + 1)) and DIGITS.search(match[1]):
             found["secret"].append(match.span(1))
             free["secret"] = match.end()
