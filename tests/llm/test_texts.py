@@ -37,6 +37,19 @@ def test_counts_equal_the_library_at_every_prefix(vocabularies):
             assert ours.count_and_fit(text, 4) == (counts[-1], ours.fits(text, 4))
 
 
+def test_special_strings_in_long_texts(vocabularies):
+    path = os.path.join(vocabularies, "byte_bpe_50k.json")
+    ours, library = token_counts.PrefixCounter(path), Tokenizer.from_file(path)
+    draw = random.Random(5)
+    for _ in range(60):
+        text = "".join(draw.choice(["<|endoftext|>", "<|endof", " ", "漢字", "ab's", "<", "\n"]) for _ in range(6))
+        assert ours.prefix_counts(text) == [len(library.encode(text[:i], add_special_tokens=False).ids) for i in range(len(text) + 1)]
+    text = "".join(chr(draw.randrange(0x4E00, 0x9FA0)) for _ in range(330_000)) + "<|endoftext|>"
+    count, fitting = ours.count_and_fit(text, 512)  # takes seconds, not hours
+    assert count == len(library.encode(text, add_special_tokens=False).ids)
+    assert ours.count(text[:fitting]) <= 512 < ours.count(text[: fitting + 1])
+
+
 def test_token_query_columns(spark, vocabularies):
     docs = spark.createDataFrame([(1, None), (2, "one two " * 400), (None, "x"), (2, "one two " * 400)], "doc_id long, text string")
     rows = token_counts.count_tokens(docs, os.path.join(vocabularies, "byte_bpe_50k.json")).collect()
@@ -57,7 +70,8 @@ def message(*fields):
     out = b""
     for number, value in fields:
         if isinstance(value, int):
-            out += bytes([number << 3, value])
+            key = number << 3
+            out += bytes([key] if key < 128 else [key & 127 | 128, key >> 7]) + bytes([value])
         elif isinstance(value, float):
             out += bytes([number << 3 | 5]) + struct.pack("<f", value)
         else:
@@ -78,6 +92,26 @@ def test_unigram_models(tmp_path):
     assert [own.tolist() for own in codec.encode(texts)] == library.encode(texts)
 
 
+@pytest.mark.parametrize("fallback", [0, 1])
+def test_unigram_models_keep_reserved_pieces_from_texts(tmp_path, fallback):
+    """A tiny unigram model made up for this test, with control pieces and perhaps one piece per byte."""
+    words = {"▁": -3.0, "a": -3.5, "b": -3.6, "ab": -4.0, "<": -5.0, ">": -5.1, "s": -4.4, "0": -5.5, "x": -5.6, "4": -5.7}
+    kinds = [("<unk>", 2), ("<s>", 3), ("</s>", 3), *((f"<0x{byte:02X}>", 6) for byte in range(256 * fallback)), ("bb", 5)]
+    pieces = [message((1, text.encode()), (2, 0.0), (3, kind)) for text, kind in kinds]
+    pieces += [message((1, word.encode()), (2, score)) for word, score in words.items()]
+    normalizer = message((1, b"identity"), (3, 1), (4, 0), (5, 1))
+    path = tmp_path / "reserved.model"
+    path.write_bytes(b"".join(message((1, piece)) for piece in pieces) + message((2, message((3, 1), (35, fallback))), (3, normalizer)))
+    codec, library = piece_codec.PieceCodec(str(path)), SentencePieceProcessor(model_file=str(path))
+    draw = random.Random(6)
+    parts = ["<s>", "</s>", "<unk>", "<0x41>", "a", "b", " ", "é漢", "bb"]
+    texts = ["a<s>b", *("".join(draw.choice(parts) for _ in range(draw.randint(0, 8))) for _ in range(200))]
+    ids, decoded = codec.encode_and_decode(texts)
+    assert [own.tolist() for own in ids] == library.encode(texts)
+    if fallback:
+        assert decoded == texts
+
+
 def test_encoding_and_decoding_tables(spark, vocabularies):
     path = os.path.join(vocabularies, "piece_bpe_32k.model")
     docs = spark.createDataFrame([(1, "Zwei Wörter\n"), (2, None), (3, "漢\u0001")], "doc_id long, text string")
@@ -119,6 +153,7 @@ def test_personal_data_equals_plain_search():
         text = "".join(draw.choice(parts) for _ in range(draw.randint(0, 9)))
         found = personal_data.find_spans(text, anchors)
         assert {kind: found[kind] for kind in personal_data.BASE_KINDS} == plain_spans(text), text
+    assert personal_data.find_spans("0" * 5000 + ".0.0.1 and " + "9" * 5000 + ".0.0.1", anchors)["ip"] == [(0, 5006)]
     text = 'see ftp://me:pass@host.example and TOKEN = "12ab34cd56ef78"; token of thanks'
     found = personal_data.find_spans(text, anchors)
     assert [text[a:b] for a, b in found["login"] + found["secret"]] == ["me:pass@host.example", "12ab34cd56ef78"]

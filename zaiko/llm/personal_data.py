@@ -88,7 +88,7 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> dict[str, list[tupl
             if last >= free["ip"]:
                 if match := IP.match(text, last):
                     free["ip"] = match.end()
-                    if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+                    if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in match[0].split("."))):
                         found["ip"].append(match.span())
                 else:
                     free["ip"] = DIGITS.match(text, last).end()

@@ -36,7 +36,10 @@ MODEL_TYPE, BYTE_FALLBACK = 3, 35
 CHARSMAP, DUMMY_PREFIX, REMOVE_SPACES, ESCAPE_SPACES = 2, 3, 4, 5
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
+WORDS_AT_ONCE = 200
+# Put before pieces that no text may match; normalised texts have no plain spaces.
+HIDDEN = " \uffff"
 
 
 def message(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -93,7 +96,8 @@ def build_tokenizer(path: str) -> Tokenizer:
     fallback = bool(trainer.get(BYTE_FALLBACK, 0))
     unknown = next(i for i, (_, _, kind) in enumerate(pieces) if kind == UNKNOWN)
     if trainer.get(MODEL_TYPE, UNIGRAM) == UNIGRAM:
-        model = models.Unigram([(text, score) for text, score, _ in pieces], unk_id=unknown, byte_fallback=fallback)
+        vocab = [(text if kind in (NORMAL, USER_DEFINED) else HIDDEN + text, score) for text, score, kind in pieces]
+        model = models.Unigram(vocab, unk_id=unknown)  # ``PieceCodec`` turns unknown text into bytes
     elif trainer[MODEL_TYPE] == BPE:
         vocab = {text: i for i, (text, _, _) in enumerate(pieces)}
         model = models.BPE(vocab, merges_of(pieces), unk_token=pieces[unknown][0], fuse_unk=True, byte_fallback=fallback)
@@ -115,7 +119,7 @@ def build_tokenizer(path: str) -> Tokenizer:
     if own:
         tokenizer.add_tokens(own)
     tail = [decoders.Strip(" ", 1, 0)] if dummy else []
-    tokenizer.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse(), *tail])
+    tokenizer.decoder = decoders.Sequence([decoders.Replace(HIDDEN, ""), decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse(), *tail])
     return tokenizer
 
 
@@ -123,7 +127,7 @@ class PieceCodec:
     """Encodes and decodes lists of texts."""
 
     def __init__(self, path: str):
-        pieces, _, normalizer = read_model(path)
+        pieces, trainer, normalizer = read_model(path)
         self.tokenizer = build_tokenizer(path)
         self.normalizer = self.tokenizer.normalizer
         whole_words = not any(MARK in text.lstrip(MARK) for text, _, _ in pieces)
@@ -131,11 +135,20 @@ class PieceCodec:
         self.words = re.compile(" *[^ ]+| +") if whole_words and not own and normalizer.get(ESCAPE_SPACES, 1) else None
         self.plain = not normalizer.get(CHARSMAP) and not normalizer.get(REMOVE_SPACES, 1)
         if self.words:  # the tokenizer gets words of texts that are normalised already
-            self.tokenizer.normalizer = normalizers.Replace(" ", MARK)
-        self.known: dict[str, bytes] = {}
+            self.tokenizer.normalizer = None
+        # Unigram models with byte fallback: the unknown piece, and the piece of each byte.
+        unigram = trainer.get(MODEL_TYPE, UNIGRAM) == UNIGRAM
+        self.bytes = {int(text[1:-1], 16): i for i, (text, _, kind) in enumerate(pieces) if kind == BYTE and unigram}
+        self.unknown = next(i for i, (*_, kind) in enumerate(pieces) if kind == UNKNOWN) if self.bytes else None
+        self.known: dict[str, bytes] = {}  # ids of words
+        self.altered: dict[str, str] = {}  # what words decode to that don't give themselves back
         self.strip = bool(normalizer.get(DUMMY_PREFIX, 1))
         # What each piece adds to a text; None where the library has to put several bytes together.
         self.texts: list[str | None] = []
+        # How many letters end with each piece; unknown where some text has no pieces of its own.
+        self.letters = None if unigram or not trainer.get(BYTE_FALLBACK, 0) else np.array(
+            [int(not 0x80 <= int(text[1:-1], 16) < 0xC0) if kind == BYTE else len(text) for text, _, kind in pieces]
+        )
         for text, _, kind in pieces:
             byte = int(text[1:-1], 16) if kind == BYTE else None
             plain = text.replace(MARK, " ") if kind in (NORMAL, USER_DEFINED) else None
@@ -147,27 +160,67 @@ class PieceCodec:
             return " " + text if self.strip else text
         return self.normalizer.normalize_str(text).replace(MARK, " ")
 
+    def ids(self, texts: list[str]) -> list[list[int]]:
+        """What the tokenizer gives, with the bytes of unknown text where the model has pieces for them."""
+        if self.unknown is None:
+            return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = []
+        for encoding in self.tokenizer.encode_batch(texts, add_special_tokens=False):
+            both = zip(encoding.ids, encoding.tokens, strict=True)
+            found.append([i for piece, text in both for i in (map(self.bytes.get, text.encode()) if piece == self.unknown else (piece,))])
+        return found
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return self.encode_and_decode(texts)[0]
+
+    def encode_and_decode(self, texts: list[str]) -> tuple[list[np.ndarray], list[str]]:
+        """Each text's ids, and the text that they give back."""
         if self.words is None:
-            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [np.array(encoding.ids, np.int32) for encoding in found]
-        cut = [self.words.findall(self.normal(text)) if text else [] for text in texts]
+            found = [np.array(own, np.int32) for own in self.ids(texts)]
+            return found, self.decode(found)
+        normal = [self.normal(text) if text else "" for text in texts]
+        cut = list(map(self.words.findall, normal))
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list(set(chain.from_iterable(cut)).difference(self.known))
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = array("i", encoding.ids).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in cut]
+            self.altered.clear()
+        self.learn(list(set(chain.from_iterable(cut)).difference(self.known)))
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in cut]
+        if self.altered:
+            normal = ["".join([self.altered.get(word, word) for word in words]) for words in cut]
+        return ids, list(map(self.start, normal))
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words, many at a time where their pieces can be told apart by length."""
+        # After another word, only one that begins with a space and has letters keeps its pieces.
+        whole = [word for word in words if word[0] == " " != word[-1]] if self.letters is not None else []
+        groups = [whole[i : i + WORDS_AT_ONCE] for i in range(0, len(whole), WORDS_AT_ONCE)]
+        groups += [[word] for word in set(words).difference(whole)]
+        lines = ["".join(group) for group in groups]
+        for group, line, own in zip(groups, lines, self.ids([line.replace(" ", MARK) for line in lines]), strict=True):
+            ids = np.array(own, np.int32)
+            cuts = [0, len(ids)]
+            if len(group) > 1:
+                cuts[1:] = np.searchsorted(np.cumsum(self.letters[ids]), np.cumsum([*map(len, group)]), "right").tolist()
+            packed = ids.tobytes()
+            self.known.update((word, packed[4 * a : 4 * b]) for word, a, b in zip(group, cuts, cuts[1:]))
+            if self.spell(own) != line:
+                spelt = ((word, self.spell(own[a:b])) for word, a, b in zip(group, cuts, cuts[1:]))
+                self.altered.update((word, text) for word, text in spelt if text != word)
+
+    def start(self, text: str) -> str:
+        """A text without the space that encoding puts before it."""
+        return text[1:] if self.strip and text[:1] == " " else text
+
+    def spell(self, ids: list[int]) -> str:
+        """The text of some pieces, with its first space."""
+        try:
+            return "".join(map(self.texts.__getitem__, ids))
+        except TypeError:
+            lost = " " if self.strip and (self.texts[ids[0]] or "")[:1] == " " else ""
+            return lost + self.tokenizer.decode(ids, skip_special_tokens=True)
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
-        texts = []
-        for own in ids:
-            try:
-                text = "".join(map(self.texts.__getitem__, own.tolist()))
-                texts.append(text[1:] if self.strip and text[:1] == " " else text)
-            except TypeError:
-                texts.append(self.tokenizer.decode(own.tolist(), skip_special_tokens=True))
-        return texts
+        return [self.start(self.spell(own.tolist())) for own in ids]
 
 
 @lru_cache(1)
@@ -192,9 +245,9 @@ def encode_pieces(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
 
         def work(bodies: list[bytes]):
             texts = [body.decode("utf-8", "replace") for body in bodies]
-            ids = codec.encode(texts)
-            back = [a == b for a, b in zip(codec.decode(ids), texts, strict=True)]
-            same = [peer.encode(text) == own.tolist() for text, own in zip(texts, ids, strict=True)]
+            ids, decoded = codec.encode_and_decode(texts)
+            back = [a == b for a, b in zip(decoded, texts, strict=True)]
+            same = [array("i", peer.encode(text)).tobytes() == own.tobytes() for text, own in zip(texts, ids, strict=True)]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(ends, np.concatenate(ids))
             return np.diff(ends), lists, back, same

@@ -182,8 +182,8 @@ class PrefixCounter:
 
     def stretch(self, text: str) -> list[int]:
         """Tokens of every prefix of the text between two stops, read from its words' tables."""
-        if any(s in text for s in self.special):  # a cut special string is ordinary text
-            return [self.count(text[:i]) for i in range(len(text) + 1)]
+        if special := self.cut and self.cut.search(text):  # it ends here, and is ordinary text where cut short
+            return [*self.stretch(text[: special.end() - 1]), self.plain_count(text[: special.start()]) + 1]
         spaces = self.spaces.match(text).end()  # white space at the end of a prefix is one word
         out, before = [0], 0
         for word in self.words.findall(text):
