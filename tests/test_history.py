@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import golden
 from support import spark_rows
-from zaiko.operators.history import HistoryStore
+from zaiko.operators.history import ROWS_SCHEMA, RUNS_SCHEMA, HistoryStore
 from zaiko.plans import history
 from zaiko.plans.flows import TableFlow
 
@@ -81,10 +81,13 @@ def test_reordered_files_are_a_new_run(spark, scratch):
 def test_clear_then_save_behaves_as_empty(spark, flow, scratch):
     store = HistoryStore(spark, scratch)
     store.save(flow.comparison, flow.sequence, history.SAVED_AT)
-    before = runs_of(store)
+    before, saved_in = runs_of(store), store.versions.current()
     store.clear()
     assert store.listing().count() == 0
     assert store.replay().count() == 0
+    assert (store.runs().count(), store.run_rows().count()) == (0, 0)
+    assert store.runs().columns == RUNS_SCHEMA.names and store.run_rows().columns == ROWS_SCHEMA.names
+    assert spark.read.parquet(f"{saved_in}/run_rows").count() == sum(run[4] for run in before)  # no file is deleted
     assert store.listing().columns == ["list_position", "store_code", "saved_text", "names_text", "file_count", "product_count"]
     store.save(flow.comparison, flow.sequence, history.SAVED_AT)
     assert runs_of(store) == before

@@ -8,13 +8,15 @@ from support import spark_rows
 from zaiko.operators import report as rpt
 from zaiko.plans import comparison, ingest, views
 from zaiko.plans.flows import TableFlow
+from zaiko.sources.versions import VersionedFolder
 
 
 def test_comparison_round_trip(spark, sf_small, scratch):
     comparison.run_store_comparison(spark, sf_small, scratch)
-    written = comparison.read_comparison(spark, f"{scratch}/comparison")
+    written = comparison.read_comparison(spark, scratch)
     assert spark_rows(written) == spark_rows(comparison.store_comparison(spark, sf_small))
-    assert spark.read.parquet(f"{scratch}/stores_not_compared").columns[0] == "store_code"
+    folder = VersionedFolder(spark, scratch).current()
+    assert spark.read.parquet(f"{folder}/stores_not_compared").columns[0] == "store_code"
 
 
 def test_report_round_trip_and_empty_stores_write_nothing(spark, sf_small, scratch):
@@ -44,17 +46,35 @@ def test_csv_report_is_the_spreadsheet_a_user_opens(spark, scratch):
 
 
 def test_table_ingest_rerun_writes_each_upload_once(spark, sf_small, scratch):
-    ingest.run_table_ingest(spark, sf_small, scratch)
-    ingest.run_table_ingest(spark, sf_small, scratch)
-    lines = spark.read.parquet(f"{scratch}/stock_lines")
+    ingest.run_table_ingest(spark, sf_small, scratch, buckets=4)
+    ingest.run_table_ingest(spark, sf_small, scratch, buckets=4)
+    lines = spark.read.parquet(f"{VersionedFolder(spark, scratch).current()}/stock_lines")
+    assert len(lines.inputFiles()) == 4
     assert lines.count() == TableFlow.load(spark, sf_small).lines.count()
     assert lines.groupBy("upload_id", "row_no").count().where("count > 1").count() == 0
 
 
+def test_totals_of_ingested_tables_need_one_shuffle(spark, sf_small, scratch):
+    ingest.run_table_ingest(spark, sf_small, scratch, buckets=4)
+    for table in spark.catalog.listTables():  # as in another session
+        if table.name.startswith("zaiko_"):
+            spark.sql(f"DROP TABLE {table.name}")  # forgets the name only, as the folder was given
+    totals = ingest.ingested_flow(spark, sf_small, scratch).all_totals
+    assert spark_rows(totals) == spark_rows(TableFlow.load(spark, sf_small).all_totals)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = ingest.ingested_flow(spark, sf_small, scratch).all_totals._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(exchanges) == 1 and "product" in exchanges[0], plan  # only for the totals per product
+
+
 def test_workbook_ingest_rerun_writes_each_upload_once(spark, sf_small, scratch):
     ingest.run_workbook_ingest(spark, sf_small, scratch)
     ingest.run_workbook_ingest(spark, sf_small, scratch)
-    status = spark.read.parquet(f"{scratch}/load_status")
+    status = spark.read.parquet(f"{VersionedFolder(spark, scratch).current()}/load_status")
     assert status.count() == status.select("upload_id").distinct().count()
     failed = status.where("error_code IS NOT NULL AND error_code <> 'open'")
     assert all(r["wanted"] is not None for r in failed.collect())

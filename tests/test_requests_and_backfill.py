@@ -91,10 +91,11 @@ def test_runs_without_their_commit_are_invisible(spark, folder, scratch):
     backfill.save_backfill(spark, folder, f"{scratch}/history")
     store = HistoryStore(spark, f"{scratch}/history")
     saved = store.runs().collect()
-    spark.read.schema(store.runs().schema).parquet(f"{scratch}/history/runs").selectExpr(
+    runs = f"{store.versions.current()}/runs"
+    spark.read.schema(store.runs().schema).parquet(runs).selectExpr(
         "store_code", "file_names", "'other' AS run_key", "run_seq + 1 AS run_seq", "saved_at", "file_count",
-        "product_count", "'stopped' AS batch", "generation",
-    ).write.mode("append").parquet(f"{scratch}/history/runs")
+        "product_count", "'stopped' AS batch",
+    ).write.mode("append").parquet(runs)
     assert store.runs().collect() == saved
 
 

@@ -1,16 +1,16 @@
 """Durable history of saved comparisons on plain Parquet.
 
-Layout under the history folder:
+The history folder holds versions (see :mod:`zaiko.sources.versions`); the current
+one has these tables:
 
-- ``runs/``: one row per saved run (store_code, file_names, run_key, run_seq,
-  saved_at, file_count, product_count, batch, generation).
-- ``commits/``: one row per save batch, appended last. Runs of a batch without
+- ``runs``: one row per saved run (store_code, file_names, run_key, run_seq,
+  saved_at, file_count, product_count, batch).
+- ``commits``: one row per save batch, appended last. Runs of a batch without
   its row are invisible, so a save counts whole or not at all.
-- ``run_rows/batch=<id>/``: the saved comparison rows of the runs of one save
+- ``run_rows/batch=<id>``: the saved comparison rows of the runs of one save
   batch, written first. A save that stopped partway can simply be retried.
-- ``generations/``: one row per clear. Listing shows the runs of the latest
-  generation only, so clearing never deletes files and both tables stay
-  readable with their schemas.
+
+Clearing publishes a new version in which all tables are empty. No file is deleted.
 
 A run's key is (store_code, ordered list of file names); the first save of a
 key wins and later saves of it are skipped. One writer at a time is assumed.
@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from zaiko.operators.ranking import number_rows
 from zaiko.sources.schemas import QUANTITIES
+from zaiko.sources.versions import VersionedFolder, read_or_empty
 
 RUNS_SCHEMA = T.StructType(
     [
@@ -37,7 +38,6 @@ RUNS_SCHEMA = T.StructType(
         T.StructField("file_count", T.IntegerType()),
         T.StructField("product_count", T.LongType()),
         T.StructField("batch", T.StringType()),
-        T.StructField("generation", T.LongType()),
     ]
 )
 ROWS_SCHEMA = T.StructType(
@@ -53,9 +53,6 @@ ROWS_SCHEMA = T.StructType(
         T.StructField("batch", T.StringType()),
     ]
 )
-GENERATIONS_SCHEMA = T.StructType(
-    [T.StructField("generation", T.LongType()), T.StructField("cleared_at", T.TimestampType())]
-)
 COMMITS_SCHEMA = T.StructType([T.StructField("batch", T.StringType())])
 SAVED_ROW_COLUMNS = ["store_code", "product", "shelf", "quantities", "delta", "rate_label", "position"]
 
@@ -68,29 +65,22 @@ def run_key(store_code, file_names):
 class HistoryStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.versions = VersionedFolder(spark, root)
 
     # -- reading -----------------------------------------------------------
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        path = f"{self.root}/{name}"
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
-
-    def generation(self) -> int:
-        """The current generation: the number of clears so far (a single scalar)."""
-        row = self._read("generations", GENERATIONS_SCHEMA).agg(F.max("generation")).first()
-        return int(row[0]) if row and row[0] is not None else 0
+        folder = self.versions.current()
+        return read_or_empty(self.spark, f"{folder}/{name}", schema) if folder else self.spark.createDataFrame([], schema)
 
     def runs(self) -> DataFrame:
-        """Committed runs of the current generation."""
-        gen = self.generation()
-        runs = self._read("runs", RUNS_SCHEMA).where(F.col("generation") == gen)
-        return runs.join(self._read("commits", COMMITS_SCHEMA), "batch", "left_semi")
+        """Committed runs."""
+        committed = self._read("runs", RUNS_SCHEMA).join(self._read("commits", COMMITS_SCHEMA), "batch", "left_semi")
+        return committed.select(*RUNS_SCHEMA.names)
+
+    def run_rows(self) -> DataFrame:
+        """The saved rows of all runs, those of a save that stopped partway included."""
+        return self._read("run_rows", ROWS_SCHEMA)
 
     def replay(self, run_seq: int | None = None) -> DataFrame:
         """Saved comparison rows of every current run (or of one run), tagged with its run_seq.
@@ -101,8 +91,7 @@ class HistoryStore:
         runs = self.runs().select("run_key", "batch", "run_seq")
         if run_seq is not None:
             runs = runs.where(F.col("run_seq") == run_seq)
-        rows = self._read("run_rows", ROWS_SCHEMA)
-        return rows.join(runs, ["run_key", "batch"]).select("run_seq", *SAVED_ROW_COLUMNS)
+        return self.run_rows().join(runs, ["run_key", "batch"]).select("run_seq", *SAVED_ROW_COLUMNS)
 
     def listing(self) -> DataFrame:
         """Runs last saved first, with display texts."""
@@ -119,8 +108,12 @@ class HistoryStore:
 
     # -- writing -----------------------------------------------------------
 
+    def _folder(self) -> str:
+        """Where to add rows: the current version, or a first empty one."""
+        return self.versions.current() or self.clear()
+
     def pending_runs(self, comparison: DataFrame, sequence: DataFrame, saved_at) -> DataFrame:
-        """Runs of the given comparison whose key is not saved yet in the current generation."""
+        """Runs of the given comparison whose key is not saved yet."""
         per_store = (
             sequence.where("comparable")
             .groupBy("store_code")
@@ -146,7 +139,7 @@ class HistoryStore:
     def write_keyed_rows(self, rows: DataFrame, batch: str) -> None:
         """Write comparison rows that carry their run's ``run_key`` as one batch."""
         rows.select("run_key", *SAVED_ROW_COLUMNS).write.mode("errorifexists").parquet(
-            f"{self.root}/run_rows/batch={batch}"
+            f"{self._folder()}/run_rows/batch={batch}"
         )
 
     def commit_runs(self, pending: DataFrame, batch: str, order: list | None = None) -> None:
@@ -155,7 +148,7 @@ class HistoryStore:
         The runs may be appended as several files; the single row added to
         ``commits`` afterwards makes them all visible at once.
         """
-        gen = self.generation()
+        folder = self._folder()
         last = self.runs().agg(F.max("run_seq")).first()[0] or 0
         numbered = number_rows(pending, order or [F.col("store_code").asc()], "run_seq", start=last + 1)
         numbered.select(
@@ -167,9 +160,8 @@ class HistoryStore:
             "file_count",
             "product_count",
             F.lit(batch).alias("batch"),
-            F.lit(gen).cast("bigint").alias("generation"),
-        ).write.mode("append").parquet(f"{self.root}/runs")
-        self.spark.range(0, 1, 1, 1).select(F.lit(batch).alias("batch")).write.mode("append").parquet(f"{self.root}/commits")
+        ).write.mode("append").parquet(f"{folder}/runs")
+        self.spark.range(0, 1, 1, 1).select(F.lit(batch).alias("batch")).write.mode("append").parquet(f"{folder}/commits")
 
     def save(self, comparison: DataFrame, sequence: DataFrame, saved_at) -> str:
         """Save every store's comparison whose run key is new; returns the batch id.
@@ -183,13 +175,13 @@ class HistoryStore:
         self.commit_runs(pending, batch)
         return batch
 
-    def clear(self, cleared_at=None) -> None:
-        """Start a new, empty generation; saved files stay but are no longer listed."""
-        gen = self.generation() + 1
-        when = F.current_timestamp() if cleared_at is None else F.lit(cleared_at).cast("timestamp")
-        self.spark.range(1).select(F.lit(gen).cast("bigint").alias("generation"), when.alias("cleared_at")).write.mode(
-            "append"
-        ).parquet(f"{self.root}/generations")
-        # Make both tables exist with their schemas even if nothing was ever saved.
-        for name, schema in (("runs", RUNS_SCHEMA),):
-            self.spark.createDataFrame([], schema).write.mode("append").parquet(f"{self.root}/{name}")
+    def clear(self) -> str:
+        """Empty the history: its tables stay readable, and the next save starts at run_seq 1."""
+
+        def write(folder: str) -> None:
+            for name, schema in (("runs", RUNS_SCHEMA), ("commits", COMMITS_SCHEMA)):
+                self.spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}")
+            rows = self.spark.createDataFrame([], ROWS_SCHEMA).drop("batch")
+            rows.write.parquet(f"{folder}/run_rows/batch=none")
+
+        return self.versions.publish(write)

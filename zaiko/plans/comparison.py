@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from zaiko.functions.constants import REPORT_FIXED_LABELS
 from zaiko.operators.compare import COMPARISON_COLUMNS
 from zaiko.operators.report import quantity_labels
+from zaiko.operators.saved import SavedComparison
 from zaiko.plans.flows import TableFlow, WorkbookFlow
+from zaiko.plans.ingest import run_workbook_ingest, stores_not_compared
+from zaiko.session import fresh_subdir
 from zaiko.sources import schemas
+from zaiko.sources.versions import VersionedFolder
 
 
 def product_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,29 +83,44 @@ def report_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def write_comparison(cmp: DataFrame, out_dir: str) -> None:
-    """Write comparison rows partitioned by store; only the stores present are replaced."""
-    spark = cmp.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    cmp.select(*COMPARISON_COLUMNS).write.mode("overwrite").partitionBy("store_code").parquet(out_dir)
+def read_comparison(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The comparison that one of the writers below left, with its explicit schema."""
+    folder = VersionedFolder(spark, out_dir).current()
+    return spark.read.schema(schemas.COMPARISON).parquet(f"{folder}/comparison").select(*COMPARISON_COLUMNS)
 
 
-def read_comparison(spark: SparkSession, out_dir: str) -> DataFrame:
-    """A written comparison, read back with its explicit schema (for filter and report jobs)."""
-    return spark.read.schema(schemas.COMPARISON).parquet(out_dir).select(*COMPARISON_COLUMNS)
+def write_comparison(cmp: DataFrame, folder: str) -> None:
+    """Write comparison rows into a new folder, partitioned by store."""
+    cmp.select(*COMPARISON_COLUMNS).write.partitionBy("store_code").parquet(f"{folder}/comparison")
 
 
 def run_store_comparison(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write the table stores' comparison (partitioned by store) and the stores left uncompared."""
-    from zaiko.plans.ingest import stores_not_compared
+    """Write the table stores' comparison (partitioned by store) and the stores left uncompared.
+
+    Each run is a new version of the whole folder, so a store that can no
+    longer be compared has no old rows there.
+    """
 
-    write_comparison(TableFlow.load(spark, tables_dir).comparison, f"{out_dir}/comparison")
-    stores_not_compared(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/stores_not_compared")
+    def write(folder: str) -> None:
+        write_comparison(TableFlow.load(spark, tables_dir).comparison, folder)
+        stores_not_compared(spark, tables_dir).write.parquet(f"{folder}/stores_not_compared")
+
+    VersionedFolder(spark, out_dir).publish(write)
 
 
 def run_workbook_comparison(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Decode and check the workbooks, then write their stores' comparison partitioned by store."""
-    from zaiko.plans.ingest import run_workbook_ingest
-
     run_workbook_ingest(spark, tables_dir, f"{out_dir}/ingest")
-    write_comparison(WorkbookFlow.load(spark, tables_dir).comparison, f"{out_dir}/comparison")
+    VersionedFolder(spark, out_dir).publish(lambda folder: write_comparison(WorkbookFlow.load(spark, tables_dir).comparison, folder))
+
+
+def save_comparison(spark: SparkSession, tables_dir: str, out_dir: str) -> SavedComparison:
+    """Work out the table stores' comparison once and save it for all its views."""
+    saved = SavedComparison(spark, out_dir)
+    saved.save(TableFlow.load(spark, tables_dir).comparison)
+    return saved
+
+
+def store_dashboards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many products each pair of filter presets leaves per store, served from one saved comparison."""
+    return save_comparison(spark, tables_dir, fresh_subdir(spark, "dashboards")).preset_counts()

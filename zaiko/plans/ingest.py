@@ -11,9 +11,14 @@ from zaiko.operators import lines as line_ops
 from zaiko.operators import sheets as sheet_ops
 from zaiko.operators import slots as slot_ops
 from zaiko.plans.flows import TableFlow, WorkbookFlow
+from zaiko.sources.bucketed import read_bucketed, write_bucketed
 from zaiko.sources.tables import Inventory
+from zaiko.sources.versions import VersionedFolder
 from zaiko.sources.workbooks import decode_workbooks
 
+# Files per ingested table; raise it so that a bucket stays at some hundred megabytes.
+BUCKETS = 64
+
 
 # ---------------------------------------------------------------- flat tables
 
@@ -76,24 +81,41 @@ def table_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_ops.table_ingest_counts(inv.uploads, inv.stock_counts, inv.product_master)
 
 
-def run_table_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+def write_lines_and_master(flow: TableFlow, folder: str, buckets: int) -> None:
+    """Write clean stock lines and master rows in the same buckets of (upload_id, code).
+
+    The number of files is the number of buckets, however many uploads there are.
+    """
+    keys = ["upload_id", "code"]
+    write_bucketed(flow.lines.select("upload_id", "row_no", "code", "qty", "shelf"), f"{folder}/stock_lines", keys, buckets)
+    write_bucketed(flow.master, f"{folder}/master_rows", keys, buckets)
+
+
+def run_table_ingest(spark: SparkSession, tables_dir: str, out_dir: str, buckets: int = BUCKETS) -> None:
     """Write cleaned stock lines, the deduplicated master, the quarantine and the counts.
 
-    Outputs are partitioned by upload_id and written with dynamic partition
-    overwrite, so a rerun after a stop rewrites each upload's partition once
-    instead of appending it twice.
+    Each run is a new version of the whole folder: a rerun after a stop
+    duplicates nothing, and uploads that are gone from the input are gone here.
     """
-    inv = Inventory.load(spark, tables_dir)
-    flow = TableFlow(inv)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    outputs = {
-        "stock_lines": flow.lines.select("upload_id", "row_no", "code", "qty", "shelf"),
-        "master_rows": flow.master,
-        "uncoded_lines": line_ops.uncoded_lines(inv.stock_counts),
-    }
-    for name, df in outputs.items():
-        df.write.mode("overwrite").partitionBy("upload_id").parquet(f"{out_dir}/{name}")
-    table_ingest(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/ingest_counts")
+    flow = TableFlow.load(spark, tables_dir)
+
+    def write(folder: str) -> None:
+        write_lines_and_master(flow, folder, buckets)
+        line_ops.uncoded_lines(flow.inv.stock_counts).write.parquet(f"{folder}/uncoded_lines")
+        table_ingest(spark, tables_dir).write.parquet(f"{folder}/ingest_counts")
+
+    VersionedFolder(spark, out_dir).publish(write)
+
+
+def ingested_flow(spark: SparkSession, tables_dir: str, ingest_dir: str) -> TableFlow:
+    """The table stores' plans over lines and masters that an ingest wrote.
+
+    Both are read in their buckets, so looking codes up and summing them shuffles neither.
+    """
+    flow, folder = TableFlow.load(spark, tables_dir), VersionedFolder(spark, ingest_dir).current()
+    flow.lines = read_bucketed(spark, f"{folder}/stock_lines")
+    flow.master = read_bucketed(spark, f"{folder}/master_rows")
+    return flow
 
 
 # ---------------------------------------------------------------- workbooks
@@ -120,21 +142,23 @@ def workbook_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sheet_ops.ingest_counts(flow.status, flow.lines, flow.master)
 
 
-def run_workbook_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+def run_workbook_ingest(spark: SparkSession, tables_dir: str, out_dir: str, buckets: int = BUCKETS) -> None:
     """Write decoded stock lines, master rows and a load-status table with error details.
 
-    Partitioned by upload_id with dynamic overwrite, so a rerun rewrites each
-    upload once. A bad workbook only gets an error row; the others load.
+    Written like :func:`run_table_ingest`. A bad workbook only gets an error
+    row; the others load.
     """
     flow = WorkbookFlow.load(spark, tables_dir)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    flow.lines.write.mode("overwrite").partitionBy("upload_id").parquet(f"{out_dir}/stock_lines")
-    flow.master.write.mode("overwrite").partitionBy("upload_id").parquet(f"{out_dir}/master_rows")
-    status = sheet_ops.ingest_counts(flow.status, flow.lines, flow.master)
-    details = sheet_ops.load_error_details(flow.status, flow.roles, flow.inv.sheet_rows).select(
-        "upload_id", "sheet_name", "wanted", "actual"
-    )
-    status.join(details, "upload_id", "left").write.mode("overwrite").parquet(f"{out_dir}/load_status")
+
+    def write(folder: str) -> None:
+        write_lines_and_master(flow, folder, buckets)
+        status = sheet_ops.ingest_counts(flow.status, flow.lines, flow.master)
+        details = sheet_ops.load_error_details(flow.status, flow.roles, flow.inv.sheet_rows).select(
+            "upload_id", "sheet_name", "wanted", "actual"
+        )
+        status.join(details, "upload_id", "left").write.parquet(f"{folder}/load_status")
+
+    VersionedFolder(spark, out_dir).publish(write)
 
 
 def stock_line_projection(spark: SparkSession, tables_dir: str) -> DataFrame:

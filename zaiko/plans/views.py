@@ -1,4 +1,8 @@
-"""Views over the store comparison: dashboard totals, filters, presets and reports."""
+"""Views over the store comparison: dashboard totals, filters, presets and reports.
+
+Each view takes a data folder, or a saved comparison, from which it is served
+without working the comparison out again.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +16,7 @@ from zaiko.operators import filters as flt
 from zaiko.operators import report as rpt
 from zaiko.operators import requests as req
 from zaiko.operators.compare import with_position
+from zaiko.operators.saved import SavedComparison
 from zaiko.plans.flows import TableFlow
 from zaiko.sources import schemas
 
@@ -23,31 +28,30 @@ COMBINED_FILTERS = {"search": "a", "stock": "10-19", "change": "decrease within
 REPORT_FILTERS = {"search": "茶", "stock": None, "change": "increase within 50"}
 
 
-def _cmp(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _cmp(spark: SparkSession, source: str | SavedComparison) -> DataFrame:
     """The comparison with shelf-order positions."""
-    return TableFlow.load(spark, tables_dir).comparison
+    return source.rows() if isinstance(source, SavedComparison) else TableFlow.load(spark, source).comparison
 
 
-def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The comparison without positions (for views that do not show shelf order)."""
-    return TableFlow.load(spark, tables_dir).derived
+def _rows(spark: SparkSession, source: str | SavedComparison) -> DataFrame:
+    """The comparison, for views that do not show shelf order: saved, or worked out from a data folder."""
+    return source.rows() if isinstance(source, SavedComparison) else TableFlow.load(spark, source).derived
 
 
-def comparison_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def comparison_summary(spark: SparkSession, source: str | SavedComparison) -> DataFrame:
     """Per store: products, up, down, unregistered rows and status over the unfiltered comparison."""
-    return rpt.comparison_summary(_rows(spark, tables_dir)).select(
-        "store_code", "products", "up", "down", "unregistered", "status"
-    )
+    totals = source.summary() if isinstance(source, SavedComparison) else rpt.comparison_summary(_rows(spark, source))
+    return totals.select("store_code", "products", "up", "down", "unregistered", "status")
 
 
-def rate_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rate_labels(spark: SparkSession, source: str | SavedComparison) -> DataFrame:
     """Rate value and label for every distinct (oldest, newest) quantity pair in the comparisons."""
-    return _rows(spark, tables_dir).select("qty_old", "qty_new", "rate", "rate_label").distinct()
+    return _rows(spark, source).select("qty_old", "qty_new", "rate", "rate_label").distinct()
 
 
-def warehouse_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def warehouse_rows(spark: SparkSession, source: str | SavedComparison) -> DataFrame:
     """Rows labelled warehouse, split into no usable shelf at all and a shelf without a digit."""
-    cmp = _rows(spark, tables_dir)
+    cmp = _rows(spark, source)
     return cmp.where(F.col("shelf") == "倉庫").select(
         "store_code",
         "product",
@@ -57,37 +61,37 @@ def warehouse_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def search_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+def search_products(spark: SparkSession, source: str | SavedComparison) -> DataFrame:
     """Rows whose product or shelf label matches the search pattern, case-insensitively."""
     return (
-        _rows(spark, tables_dir)
+        _rows(spark, source)
         .where(flt.search_predicate(SEARCH_PATTERN))
         .select("store_code", "product", "shelf", "qty_old", "qty_new", "delta", "rate_label")
     )
 
 
-def restocked_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+def restocked_products(spark: SparkSession, source: str | SavedComparison) -> DataFrame:
     """Listed at exactly zero in the oldest snapshot and in stock again in the newest."""
-    return _rows(spark, tables_dir).where(flt.restocked()).select("store_code", "product", "shelf", "qty_new")
+    return _rows(spark, source).where(flt.restocked()).select("store_code", "product", "shelf", "qty_new")
 
 
-def new_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+def new_products(spark: SparkSession, source: str | SavedComparison) -> DataFrame:
     """Absent from the oldest snapshot and in stock in the newest, with the first slot it appeared in."""
     return (
-        _rows(spark, tables_dir)
+        _rows(spark, source)
         .where(flt.new_in_stock())
         .select("store_code", "product", "shelf", "qty_new", F.col("first_slot_no").cast("int").alias("first_slot_no"))
     )
 
 
-def out_of_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+def out_of_stock(spark: SparkSession, source: str | SavedComparison) -> DataFrame:
     """Newest quantity exactly zero; ``vanished`` when the product had no row in the newest snapshot."""
-    return _rows(spark, tables_dir).where(flt.out_of_stock()).select(
+    return _rows(spark, source).where(flt.out_of_stock()).select(
         "store_code", "product", "shelf", "qty_old", "vanished"
     )
 
 
-def stock_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stock_bands(spark: SparkSession, source: str | SavedComparison) -> DataFrame:
     """The stock preset band of each product in stock in the newest snapshot."""
     band = reduce(
         lambda acc, name: acc.when(flt.stock_band(name), F.lit(name)),
@@ -95,7 +99,7 @@ def stock_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(flt.stock_band(list(STOCK_BANDS)[0]), F.lit(list(STOCK_BANDS)[0])),
     )
     return (
-        _rows(spark, tables_dir)
+        _rows(spark, source)
         .where(F.col("qty_new") >= 1)
         .select("store_code", "product", band.alias("band"), "qty_new")
     )
@@ -116,35 +120,35 @@ def _rate_presets(cmp: DataFrame, presets: list[int], predicate) -> DataFrame:
     )
 
 
-def decrease_within(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decrease_within(spark: SparkSession, source: str | SavedComparison) -> DataFrame:
     """For each decrease preset, products whose rate lies in [-pct, 0]."""
-    return _rate_presets(_rows(spark, tables_dir), DECREASE_PRESETS, flt.decrease_within)
+    return _rate_presets(_rows(spark, source), DECREASE_PRESETS, flt.decrease_within)
 
 
-def increase_within(spark: SparkSession, tables_dir: str) -> DataFrame:
+def increase_within(spark: SparkSession, source: str | SavedComparison) -> DataFrame:
     """For each increase preset, products whose rate lies in [0, pct]."""
-    return _rate_presets(_rows(spark, tables_dir), INCREASE_PRESETS, flt.increase_within)
+    return _rate_presets(_rows(spark, source), INCREASE_PRESETS, flt.increase_within)
 
 
-def doubled_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+def doubled_stock(spark: SparkSession, source: str | SavedComparison) -> DataFrame:
     """Products whose stock at least doubled (rate >= 100)."""
     return (
-        _rows(spark, tables_dir)
+        _rows(spark, source)
         .where(flt.increase_at_least())
         .select("store_code", "product", "qty_old", "qty_new", "rate", "rate_label")
     )
 
 
-def combined_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def combined_filters(spark: SparkSession, source: str | SavedComparison) -> DataFrame:
     """Search, stock preset and change preset applied together to every store's comparison."""
-    return flt.apply_filters(_cmp(spark, tables_dir), **COMBINED_FILTERS).select(
+    return flt.apply_filters(_cmp(spark, source), **COMBINED_FILTERS).select(
         "store_code", "product", "shelf", "qty_new", "rate", "position"
     )
 
 
-def match_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def match_count(spark: SparkSession, source: str | SavedComparison) -> DataFrame:
     """Per store: rows kept by the combined filter set next to all rows."""
-    return flt.match_count(_rows(spark, tables_dir), **COMBINED_FILTERS)
+    return flt.match_count(_rows(spark, source), **COMBINED_FILTERS)
 
 
 def filtered_report(rows: DataFrame, search=None, stock=None, change=None) -> DataFrame:
@@ -157,9 +161,9 @@ def filtered_report(rows: DataFrame, search=None, stock=None, change=None) -> Da
     return rpt.report_rows(kept, reposition=False)
 
 
-def filtered_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filtered_report_export(spark: SparkSession, source: str | SavedComparison) -> DataFrame:
     """The report table of rows matching the report filter set, per store, in shelf order."""
-    return filtered_report(_rows(spark, tables_dir), **REPORT_FILTERS)
+    return filtered_report(_rows(spark, source), **REPORT_FILTERS)
 
 
 def export_filtered_report(spark: SparkSession, tables_dir: str, out_dir: str, fmt: str = "parquet") -> None:
