@@ -93,5 +93,6 @@ def test_rate_label_matches_python_formatting(spark):
 
 def test_many_decimals_truncate_toward_zero(spark):
     texts = ["0.9999999999999999999", "-7.99999999999999999999", " .5 ", "+12.", "1e2", "99999999999999999999", "-0.2"]
+    texts += ["0.9999999999999999999e0", "-12345678.9e-7", "5e-1", "1e19", ".00000000000000000000001e23"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(coerce_quantity(F.col("t"))).collect()
-    assert [r[0] for r in rows] == [0, -7, 0, 12, 100, 0, 0]
+    assert [r[0] for r in rows] == [0, -7, 0, 12, 100, 0, 0, 0, -1, 0, 0, 1]

@@ -30,13 +30,24 @@ def number_value(text: Column) -> Column:
     return F.when(is_number(text), _number_text(text).try_cast("double"))
 
 
+def _shifted_digits(plain: Column) -> Column:
+    """The whole digits of a number with an exponent, with the decimal point moved as text.
+
+    So no rounding happens, however many digits there are. Null where nothing is
+    left of the point, or far more digits than a bigint holds.
+    """
+    whole = F.regexp_extract(plain, r"^[+-]?([0-9]*)", 1)
+    digits = F.concat(whole, F.regexp_extract(plain, r"^[+-]?[0-9]*\.([0-9]*)", 1))
+    point = F.length(whole) + F.regexp_extract(plain, r"[eE]([+-]?[0-9]{1,9})\z", 1).try_cast("int")
+    moved = F.when(point.between(1, F.length(digits) + 19), F.rpad(digits, point, F.lit("0")))
+    return F.concat(F.when(plain.startswith("-"), "-").otherwise(""), moved)
+
+
 def coerce_quantity(text: Column) -> Column:
     """Whole quantity: numbers truncate toward zero; junk, blanks and values outside bigint are 0.
 
-    Without an exponent the digits before the point are the answer, however many
-    decimals follow. With one, the text is read as an exact decimal.
+    The digits before the point are the answer, however many decimals follow.
     """
     plain = _number_text(text)
-    digits = F.regexp_extract(plain, r"^([+-]?[0-9]+)", 1).try_cast("bigint")
-    exact = F.when(plain.rlike("[eE]"), plain.try_cast("decimal(38,18)").try_cast("bigint")).otherwise(digits)
-    return F.coalesce(F.when(is_number(text), exact), F.lit(0).cast("bigint"))
+    digits = F.when(plain.rlike("[eE]"), _shifted_digits(plain)).otherwise(F.regexp_extract(plain, r"^([+-]?[0-9]+)", 1))
+    return F.coalesce(F.when(is_number(text), digits.try_cast("bigint")), F.lit(0).cast("bigint"))

@@ -6,19 +6,19 @@ All are plain predicates on the comparison's columns, so they compose with
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zaiko.functions.constants import DECREASE_PRESETS, DOUBLED_PCT, INCREASE_PRESETS, STOCK_BANDS
 
 
 def _check_pattern(pattern: str) -> None:
+    """Let Spark itself try the pattern, as its dialect is the one that counts."""
+    spark = SparkSession.active()
     try:
-        re.compile(pattern)
-    except re.error as exc:
-        raise ValueError(f"invalid search pattern {pattern!r}: {exc}") from exc
+        spark.range(1).select(F.lit("").rlike(pattern)).collect()
+    except Exception as exc:
+        raise ValueError(f"invalid search pattern {pattern!r}") from exc
 
 
 def search_predicate(pattern: str | None) -> Column:

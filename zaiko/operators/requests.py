@@ -37,10 +37,30 @@ REQUEST_CHANGE_PRESETS = {name: rule for name, rule in flt.CHANGE_PRESETS.items(
 }
 
 
+# Spark's patterns mean ASCII characters by these letters, Python's mean those of all scripts.
+ASCII_CLASSES = {"d": "0-9", "w": "a-zA-Z0-9_", "s": r" \t\n\x0b\f\r"}
+
+
+def in_spark_dialect(pattern: str) -> str:
+    r"""The pattern with ``\d``, ``\w`` and ``\s`` spelt out, so that it finds here what it finds in Spark."""
+    inside = False  # a bracketed set
+
+    def spelt(match: re.Match) -> str:
+        nonlocal inside
+        text = match[0]
+        if text in "[]":
+            inside = text == "["
+        elif (members := ASCII_CLASSES.get(text[1:].lower())) and not (inside and text[1].isupper()):
+            return members if inside else f"[{'^' if text[1].isupper() else ''}{members}]"
+        return text
+
+    return re.sub(r"\\.|[\[\]]", spelt, pattern, flags=re.DOTALL)
+
+
 @lru_cache(maxsize=4096)
 def _compiled(pattern: str) -> re.Pattern | None:
     try:
-        return re.compile(pattern, re.IGNORECASE)
+        return re.compile(in_spark_dialect(pattern), re.IGNORECASE)
     except (re.error, OverflowError, RecursionError):
         return None
 

@@ -17,6 +17,7 @@ _MODULES = {
         "store_comparison",
         "workbook_comparison",
         "workbook_product_totals",
+        "store_dashboards",
         "report_headers",
     ],
     "zaiko.plans.ingest": [
@@ -58,6 +59,7 @@ _MODULES = {
         "match_count",
         "filtered_report_export",
         "requested_reports",
+        "report_workbooks",
     ],
     "zaiko.plans.analysis": [
         "unknown_code_audit",
@@ -76,6 +78,12 @@ _MODULES = {
         "stockout_spells",
         "transfer_sources",
     ],
+    "zaiko.plans.masters": [
+        "change_causes",
+        "master_history",
+        "name_spellings",
+        "uncounted_products",
+    ],
     "zaiko.plans.history": [
         "history_save",
         "history_save_restart",
@@ -96,6 +104,7 @@ _MODULES = {
         "similar_assortments",
         "product_identity_clusters",
         "stockout_risk_model",
+        "stock_forecast",
         "count_anomaly_scores",
     ],
 }
@@ -106,3 +115,8 @@ JOB_MODULES = {job: module for module, jobs in _MODULES.items() for job in jobs}
 def job(name: str):
     """The job function of the given name."""
     return getattr(importlib.import_module(JOB_MODULES[name]), name)
+
+
+def jobs_of(module: str) -> list[str]:
+    """The names of a module's jobs."""
+    return list(_MODULES[module])

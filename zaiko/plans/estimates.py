@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zaiko.functions.constants import UNREGISTERED
 from zaiko.operators import models
+from zaiko.operators.forecast import forecast_stock
 from zaiko.operators.graph import name_components
 from zaiko.operators.joins import join_small
 from zaiko.operators.sampling import sample_per_group
@@ -120,3 +121,8 @@ def count_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Robust anomaly score of each product total against its history and its store's changes."""
     shared_dir(spark)
     return models.anomaly_scores(_series(spark, tables_dir).checkpoint())
+
+
+def stock_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's expected quantity at the store's next count, and what the same method said of the newest one."""
+    return forecast_stock(TableFlow.load(spark, tables_dir).aligned)

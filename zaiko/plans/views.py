@@ -18,7 +18,7 @@ from zaiko.operators import requests as req
 from zaiko.operators.compare import with_position
 from zaiko.operators.saved import SavedComparison
 from zaiko.plans.flows import TableFlow
-from zaiko.sources import schemas
+from zaiko.sources import schemas, workbook_writer
 
 # Search pattern of the product search view: tea, full-width "minamo", or shelves starting "a-".
 SEARCH_PATTERN = "tea|ｍｉｎａｍｏ|^a-"
@@ -175,9 +175,9 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schemas.REPORT_REQUESTS).parquet(f"{tables_dir}/report_requests.parquet")
 
 
-def requested_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def requested_reports(spark: SparkSession, tables_dir: str, saved: SavedComparison | None = None) -> DataFrame:
     """Every user's report request answered with that user's own filters, headers first, in shelf order."""
-    answers = req.answer_requests(_requests(spark, tables_dir), _rows(spark, tables_dir))
+    answers = req.answer_requests(_requests(spark, tables_dir), _rows(spark, saved or tables_dir))
     return rpt.report_lines(answers.withColumn("product_label", rpt.truncate_name(F.col("product"))), "request_id")
 
 
@@ -185,3 +185,13 @@ def write_requested_reports(spark: SparkSession, tables_dir: str, out_dir: str)
     """Write one CSV report per answered request, and the requests refused for a broken search."""
     rpt.write_report_files(requested_reports(spark, tables_dir), f"{out_dir}/reports", "request_id")
     req.refused_requests(_requests(spark, tables_dir)).write.mode("errorifexists").parquet(f"{out_dir}/refused")
+
+
+def report_workbooks(spark: SparkSession, tables_dir: str, saved: SavedComparison | None = None) -> DataFrame:
+    """Every answered report request as a coloured workbook file."""
+    return workbook_writer.report_workbooks(requested_reports(spark, tables_dir, saved), "request_id")
+
+
+def write_report_workbooks(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write one .xlsx file per answered request into a folder that all executors have mounted."""
+    workbook_writer.write_workbook_files(report_workbooks(spark, tables_dir), "request_id", out_dir)
