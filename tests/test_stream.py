@@ -38,3 +38,28 @@ def test_refresh_reads_only_buckets_of_the_stores_files(spark, scratch):
     assert {r.upload_id for r in part.collect()} == {r.upload_id for r in stock.where(stock.bucket.isin(of_first)).collect()}
     plan = part._jdf.queryExecution().executedPlan().toString()
     assert "bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_arrivals_read_kept_totals_and_merging_changes_nothing(spark, scratch):
+    """Lines that come late, a re-upload and two merges, against the same arrivals without merging."""
+    arrivals = [
+        ([(1, 1, 0), (2, 2, 10)], {1: 5, 2: 6}),
+        ([(3, 2, 20)], {}),  # replaces upload 2; its lines come in the next batch
+        ([], {3: 9, 4: 2}),  # upload 4 has lines before its slot is known
+        ([(4, 3, 30)], {}),
+        ([], {1: 5}),  # the same line again
+    ]
+    merging = ComparisonMaintainer(spark, f"{scratch}/state", f"{scratch}/out", merge_every=2)
+    plain = ComparisonMaintainer(spark, f"{scratch}/plain", f"{scratch}/plain-out")
+    seen = []
+    for number, (uploads, quantities) in enumerate(arrivals):
+        for keeper in (merging, plain):
+            keeper.handle(batch(spark, uploads, quantities), number)
+        assert merging.comparison().collect() == plain.comparison().collect()
+        seen += [[q.qty for q in row.quantities] for row in merging.comparison().collect()]
+    assert seen == [[5, 6], [5, 0], [5, 9], [5, 9, 2], [5, 9, 2]]
+    merging.handle(batch(spark, [], {1: 5}), 4)  # a batch repeated after a restart
+    assert merging.comparison().collect() == plain.comparison().collect()
+    upto, folder = merging._merged()
+    assert upto == 3 and 2 not in {r.upload_id for r in spark.read.parquet(f"{folder}/stock_counts").collect()}
+    assert all("batch=4" in path or folder in path for path in merging._state("stock_counts", 4).inputFiles())
