@@ -21,18 +21,17 @@ def _check_pattern(pattern: str) -> None:
         raise ValueError(f"invalid search pattern {pattern!r}") from exc
 
 
-def search_predicate(pattern: str | None) -> Column:
-    """Case-insensitive (all Unicode letters), unanchored regex on product or shelf label.
+def text_matches(text: Column, pattern: str) -> Column:
+    """Whether a case-insensitive (all Unicode letters), unanchored regex is found in the text."""
+    _check_pattern(pattern)
+    return F.coalesce(text.rlike("(?iu)" + pattern), F.lit(False))
+
 
-    An empty or missing pattern selects every row.
-    """
+def search_predicate(pattern: str | None) -> Column:
+    """The pattern is found in the product or the shelf label; an empty or missing one selects every row."""
     if not pattern:
         return F.lit(True)
-    _check_pattern(pattern)
-    regex = "(?iu)" + pattern
-    return F.coalesce(F.col("product").rlike(regex), F.lit(False)) | F.coalesce(
-        F.col("shelf").rlike(regex), F.lit(False)
-    )
+    return text_matches(F.col("product"), pattern) | text_matches(F.col("shelf"), pattern)
 
 
 def restocked() -> Column:

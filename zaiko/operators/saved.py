@@ -9,6 +9,8 @@ A saved version holds these tables:
   rate together. Parquet keeps the smallest and largest value of each row group, so a
   filter preset skips the groups that can't match.
 - ``summary``: the dashboard totals per store.
+- ``texts`` and ``trigrams``: all distinct product names and shelf labels, and an index
+  over them. A search tries its pattern on names, not on rows, and on few of them.
 
 A new save replaces the whole version (see :mod:`zaiko.sources.versions`), so stores
 that can no longer be compared are gone from every view.
@@ -24,7 +26,9 @@ from pyspark.sql import types as T
 
 from zaiko.functions.constants import DECREASE_PRESETS, DOUBLED_PCT, INCREASE_PRESETS, STOCK_BANDS
 from zaiko.operators import report as rpt
-from zaiko.operators.filters import filter_predicate
+from zaiko.operators import search_index
+from zaiko.operators.filters import filter_predicate, text_matches
+from zaiko.operators.joins import join_small
 from zaiko.operators.requests import REQUEST_CHANGE_PRESETS, REQUEST_STOCK_PRESETS
 from zaiko.session import shared_dir
 from zaiko.sources import schemas
@@ -105,6 +109,11 @@ class SavedComparison:
             )
             index.coalesce(1).sortWithinPartitions("store_code", "first").write.parquet(f"{folder}/page_index")
             rpt.comparison_summary(rows).write.parquet(f"{folder}/summary")
+            texts = rows.select(F.explode(F.array("product", "shelf")).alias("text")).where("text IS NOT NULL").distinct()
+            texts.write.parquet(f"{folder}/texts")
+            trigrams = search_index.trigram_table(self.spark.read.parquet(f"{folder}/texts"))
+            in_order = trigrams.repartitionByRange("trigram", "text").sortWithinPartitions("trigram", "text")
+            in_order.write.option("parquet.block.size", row_group_bytes).parquet(f"{folder}/trigrams")
 
         self.versions.publish(write)
 
@@ -120,7 +129,20 @@ class SavedComparison:
 
     def filtered(self, search: str | None = None, stock: str | None = None, change: str | None = None) -> DataFrame:
         """The rows that pass a filter set; row groups without any are skipped."""
-        return self.rows().where(filter_predicate(search, stock, change))
+        kept = self.rows().where(filter_predicate(None, stock, change))
+        if not search:
+            return kept
+        found = self.matching_texts(search).checkpoint()
+        for column in ("product", "shelf"):
+            kept = join_small(kept, found.select(F.col("text").alias(column), F.lit(True).alias(f"_{column}")), column, "left")
+        return kept.where("_product OR _shelf").select(*ROWS_SCHEMA.names)
+
+    def matching_texts(self, search: str) -> DataFrame:
+        """(text): the product names and shelf labels in which the search is found."""
+        shared_dir(self.spark)
+        some = search_index.candidates(self.spark.read.parquet(self._path("trigrams")), search)
+        texts = self.spark.read.parquet(self._path("texts")) if some is None else some
+        return texts.where(text_matches(F.col("text"), search))
 
     def summary(self) -> DataFrame:
         return self.spark.read.parquet(self._path("summary"))

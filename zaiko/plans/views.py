@@ -63,11 +63,8 @@ def warehouse_rows(spark: SparkSession, source: str | SavedComparison) -> DataFr
 
 def search_products(spark: SparkSession, source: str | SavedComparison) -> DataFrame:
     """Rows whose product or shelf label matches the search pattern, case-insensitively."""
-    return (
-        _rows(spark, source)
-        .where(flt.search_predicate(SEARCH_PATTERN))
-        .select("store_code", "product", "shelf", "qty_old", "qty_new", "delta", "rate_label")
-    )
+    found = source.filtered(SEARCH_PATTERN) if isinstance(source, SavedComparison) else _rows(spark, source).where(flt.search_predicate(SEARCH_PATTERN))
+    return found.select("store_code", "product", "shelf", "qty_old", "qty_new", "delta", "rate_label")
 
 
 def restocked_products(spark: SparkSession, source: str | SavedComparison) -> DataFrame:
