@@ -1,5 +1,9 @@
 """Workbook files decoded on executors, then compared end to end."""
 
+import io
+import re
+import tracemalloc
+import zipfile
 
 import pytest
 
@@ -8,6 +12,7 @@ from xlsx_builder import write_xlsx
 from zaiko.operators.compare import COMPARISON_COLUMNS
 from zaiko.plans.flows import WorkbookFlow
 from zaiko.sources.tables import Inventory
+from zaiko.sources.workbook_writer import ReportWorkbook
 from zaiko.sources.workbooks import decode_workbook, decode_workbooks, read_workbook_files, unreadable_files
 
 
@@ -91,8 +96,6 @@ def test_broken_bytes_give_no_rows():
 
 
 def test_inline_and_rich_text_and_absolute_targets():
-    import io
-    import zipfile
 
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     buf = io.BytesIO()
@@ -142,3 +145,37 @@ def test_bad_files_do_not_stop_the_others(spark, tmp_path):
     found = [(r.upload_id, r.row_no, r.cells) for r in rows.orderBy("row_no").collect()]
     assert found == [(2, 0, ["x", "1.5"]), (2, 1, [None, None]), (2, 2, ["y", "100000000000000000000"])]
     assert {r.upload_id for r in unreadable_files(files, rows).collect()} == {1, 3, 4, 5, 6}
+
+
+def test_large_sheets_are_never_held_whole():
+    book = ReportWorkbook()
+    for i in range(40_000):
+        book.add([f"product {i}", "12", str(i), "5", str(i % 3), "-"])
+    content = book.content()
+    tracemalloc.start()
+    try:
+        count = sum(len(cells) == 6 for *_, cells in decode_workbook(1, content))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert count == 40_000 and peak < 3_000_000  # held whole, these rows take over 20 MB
+
+
+def test_rows_out_of_order_and_gaps(tmp_path):
+    """A sheet made up for this test, with its rows stored in the wrong order and one left out."""
+    path = str(tmp_path / "odd.xlsx")
+    write_xlsx(path, [("Sheet1", [["a"], [None, "b"], [None], ["c", 4]])])
+    with zipfile.ZipFile(path) as file:
+        parts = {name: file.read(name) for name in file.namelist()}
+    for name, data in parts.items():
+        if "worksheets/sheet" in name:
+            rows = re.findall(rb"<row .*?</row>", data)
+            parts[name] = data.replace(b"".join(rows), b"".join(reversed(rows)))
+    changed = io.BytesIO()
+    with zipfile.ZipFile(changed, "w") as file:
+        for name, data in parts.items():
+            file.writestr(name, data)
+    expected = [["a", None], [None, "b"], [None, None], ["c", "4"]]
+    assert [row[4] for row in decode_workbook(1, changed.getvalue())] == expected
+    with open(path, "rb") as file:
+        assert [row[4] for row in decode_workbook(1, file.read())] == expected

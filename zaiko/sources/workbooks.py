@@ -23,6 +23,7 @@ import re
 import zipfile
 from collections.abc import Iterator
 from decimal import Decimal
+from itertools import islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -39,6 +40,8 @@ _NS = {
 _M = "{%s}" % _NS["m"]
 _R_ID = "{%s}id" % _NS["r"]
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+# Decoded rows that are handed to Spark together.
+ROWS_AT_ONCE = 5_000
 
 _ARROW_SCHEMA = pa.schema(
     [
@@ -127,17 +130,21 @@ def _cell_value(cell, strings: list[str]) -> str | None:
         return raw
 
 
-def _sheet_rows(zf: zipfile.ZipFile, part: str, strings: list[str]) -> list[list[str | None]]:
-    """Rows of one sheet from row 1 to its last non-blank one, blank rows between included.
+def _filled_rows(zf: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tuple[int, dict[int, str | None]]]:
+    """(row number, its cells that are not blank) of each stored row, one at a time.
 
     Error cells come out as null but are not blank: they count for the extent.
     """
-    rows: dict[int, dict[int, str | None]] = {}
+    index, holder = 0, None
     with zf.open(part) as handle:
-        for _, elem in ElementTree.iterparse(handle):
+        for event, elem in ElementTree.iterparse(handle, ("start", "end")):
+            if event == "start":
+                if elem.tag == _M + "sheetData":
+                    holder = elem
+                continue
             if elem.tag != _M + "row":
                 continue
-            index = int(elem.get("r")) if elem.get("r") else (max(rows) + 1 if rows else 1)
+            index = int(elem.get("r")) if elem.get("r") else index + 1
             cells: dict[int, str | None] = {}
             position = 0
             for cell in elem.findall(_M + "c"):
@@ -149,35 +156,61 @@ def _sheet_rows(zf: zipfile.ZipFile, part: str, strings: list[str]) -> list[list
                 if value or cell.get("t") == "e":
                     cells[position] = value
                 position += 1
-            rows[index] = cells
-            elem.clear()
-    last = max((i for i, c in rows.items() if c), default=0)
+            yield index, cells
+            if holder is not None:
+                holder.clear()  # forget the rows read so far
+
+
+def _extent(rows: Iterator[tuple[int, dict]]) -> tuple[int, int, bool]:
+    """Last non-blank row, number of columns up to the last non-blank one, and whether the rows are in order."""
+    last = width = before = 0
+    in_order = True
+    for index, cells in rows:
+        in_order, before = in_order and index > before, index
+        if cells:
+            last, width = max(last, index), max(width, max(cells) + 1)
+    return last, width, in_order
+
+
+def _sheet_rows(rows: Iterator[tuple[int, dict]], last: int, width: int, in_order: bool) -> Iterator[list[str | None]]:
+    """Rows of one sheet from row 1 to its last non-blank one, blank rows between included."""
     if not last:
-        return [[]]
-    width = max((max(c) + 1 for c in rows.values() if c), default=0)
-    return [[rows.get(i, {}).get(j) for j in range(width)] for i in range(1, last + 1)]
+        yield []
+        return
+    if not in_order:  # no program writes such files, but they can be read
+        rows = sorted(dict(rows).items())
+    done = 0
+    for index, cells in rows:
+        if index > last:
+            break
+        for _ in range(done + 1, index):
+            yield [None] * width
+        yield [cells.get(column) for column in range(width)]
+        done = index
 
 
 def decode_workbook(upload_id: int, content: bytes) -> Iterator[tuple]:
-    """Sheet rows of one workbook; nothing when the bytes are not a readable workbook."""
+    """Sheet rows of one workbook; nothing when the bytes are not a readable workbook.
+
+    Every sheet is read twice: first for its extent, which also finds damage
+    before any row is given out, then row by row. So a large sheet is never held whole.
+    """
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            strings = _shared_strings(zf)
-            decoded = [(name, _sheet_rows(zf, part, strings)) for name, part in _sheet_paths(zf)]
+        zf = zipfile.ZipFile(io.BytesIO(content))
+        strings = _shared_strings(zf)
+        sheets = [(name, part, _extent(_filled_rows(zf, part, strings))) for name, part in _sheet_paths(zf)]
     except Exception:  # damaged, encrypted and foreign files fail in many ways, and must not stop the others
         return
-    for sheet_no, (name, rows) in enumerate(decoded):
-        for row_no, cells in enumerate(rows):
+    for sheet_no, (name, part, extent) in enumerate(sheets):
+        for row_no, cells in enumerate(_sheet_rows(_filled_rows(zf, part, strings), *extent)):
             yield upload_id, sheet_no, name, row_no, cells
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column("upload_id").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for upload_id, content in zip(ids, contents):
-            out = list(decode_workbook(upload_id, content or b""))
-            if out:
+        for upload_id, content in zip(batch.column("upload_id").to_pylist(), batch.column("content"), strict=True):
+            rows = decode_workbook(upload_id, content.as_py() or b"")
+            while out := list(islice(rows, ROWS_AT_ONCE)):
                 cols = list(zip(*out))
                 yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, _ARROW_SCHEMA)], schema=_ARROW_SCHEMA)
 
