@@ -1,6 +1,7 @@
 """Estimates, samples, similarity and clusters against brute-force answers on small data."""
 
 import math
+import random
 from collections import defaultdict
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from zaiko.functions.constants import UNREGISTERED
 from zaiko.operators.graph import name_components
+from zaiko.operators import similarity
 from zaiko.operators.sampling import sample_per_group
 from zaiko.operators.similarity import similar_pairs
 from zaiko.plans import estimates
@@ -126,6 +128,24 @@ def test_similar_pairs_against_brute_force(spark):
             assert pair not in got, pair
 
 
+def test_few_candidates_among_many_sets(spark):
+    """Three hundred made-up stores that share common products, thirty of them in pairs alike."""
+    draw = random.Random(3)
+    common = [f"p{i}" for i in range(5000)]
+    sets = {f"s{i:03d}": set(draw.sample(common, 1200)) for i in range(270)}
+    for i in range(30):
+        kept = sorted(sets[f"s{i:03d}"])
+        sets[f"t{i:03d}"] = set(draw.sample(kept, 900)) | set(draw.sample(common, 200))
+    items = spark.createDataFrame([(s, sorted(items)) for s, items in sets.items()], "s string, items array<string>")
+    members = items.select("s", F.explode("items").alias("p")).checkpoint()
+    hashes = similarity.minhash_signatures(members, "s", "p", 576).checkpoint()
+    candidates = similarity.candidate_pairs(hashes, "s", 4)
+    likely = {tuple(r) for r in similarity.likely_pairs(candidates, hashes, members, "s", 0.5, 576).collect()}
+    wanted = {pair for pair, j in brute_jaccard(sets).items() if j >= 0.55}
+    assert len(wanted) >= 25 and wanted <= likely and len(likely) <= 2 * len(wanted)
+    assert candidates.count() < len(sets) ** 2 / 2 * 0.15
+
+
 def test_similar_assortments_against_brute_force(spark, sf_small, flow):
     newest = flow.tagged_totals.where((F.col("slot_no") == F.col("newest_slot")) & (F.col("product") != UNREGISTERED))
     sets = defaultdict(set)

@@ -96,7 +96,6 @@ def test_broken_bytes_give_no_rows():
 
 
 def test_inline_and_rich_text_and_absolute_targets():
-
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:

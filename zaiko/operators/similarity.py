@@ -7,15 +7,16 @@ aggregation, one row per item (no set is collected, no item is repeated per
 hash function). Empty bins are filled from the next non-empty bin (rotation),
 tagged with the distance, so small sets still compare bin by bin.
 Signatures are cut into bands; sets sharing a band value become candidate
-pairs, and every candidate's Jaccard similarity is then computed exactly from
-the members, so reported values are exact and only recall is probabilistic.
-With ``rows_per_band`` = 2 and 48 bands a pair at Jaccard 0.55 is missed with
-probability of the order of 1e-7.
+pairs. Bands of four hashes keep sets with little in common apart: with 144 bands a
+pair at Jaccard 0.55 is missed with probability of the order of 1e-6, and one at 0.15
+becomes a candidate in 7 % of cases. Of the candidates, those go whose sizes or whole
+signatures rule the threshold out. Only the others are compared member by member, so
+reported values are exact and only recall is probabilistic.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zaiko.operators.joins import join_small
@@ -31,16 +32,16 @@ def minhash_signatures(members: DataFrame, set_col: str, item_col: str, num_hash
     sparse = binned.groupBy(set_col, "bin").agg(F.min("h").alias("h"))
     per_set = sparse.groupBy(set_col).agg(F.map_from_entries(F.collect_list(F.struct("bin", "h"))).alias("_m"))
 
-    def filled(i):
-        steps = F.transform(
-            F.sequence(F.lit(0), F.lit(num_hashes - 1)),
-            lambda k: F.struct(k.alias("k"), F.try_element_at("_m", F.pmod(i + k, F.lit(num_hashes))).alias("h")),
-        )
-        first = F.get(F.filter(steps, lambda e: e["h"].isNotNull()), 0)
-        return F.struct(i.alias("hash_no"), F.xxhash64(first["k"], first["h"]).alias("value"))
-
-    dense = per_set.select(set_col, F.explode(F.transform(F.sequence(F.lit(0), F.lit(num_hashes - 1)), filled)).alias("_sig"))
-    return dense.select(set_col, F.col("_sig.hash_no").alias("hash_no"), F.col("_sig.value").alias("value"))
+    bins = F.sequence(F.lit(0), F.lit(num_hashes - 1))
+    cells = per_set.select(set_col, F.explode(F.transform(bins, lambda i: F.struct(i.alias("hash_no"), F.try_element_at("_m", i).alias("h")))).alias("c"))
+    cells = cells.select(set_col, "c.*")
+    own = F.when(F.col("h").isNotNull(), F.struct("hash_no", "h"))
+    # Going down, the last filled bin so far is the next one; after the last comes the first.
+    downwards = Window.partitionBy(set_col).orderBy(F.col("hash_no").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    following, first = F.last(own, ignorenulls=True).over(downwards), F.min(own).over(Window.partitionBy(set_col))
+    wrapped = F.struct((first["hash_no"] + num_hashes).alias("hash_no"), first["h"].alias("h"))
+    dense = cells.select(set_col, "hash_no", F.coalesce(following, wrapped).alias("from"))
+    return dense.select(set_col, "hash_no", F.xxhash64(F.col("from.hash_no") - F.col("hash_no"), F.col("from.h")).alias("value"))
 
 
 def candidate_pairs(signatures: DataFrame, set_col: str, rows_per_band: int) -> DataFrame:
@@ -54,6 +55,26 @@ def candidate_pairs(signatures: DataFrame, set_col: str, rows_per_band: int) ->
     return left.join(right, ["band", "band_key"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
 
 
+def likely_pairs(pairs: DataFrame, signatures: DataFrame, members: DataFrame, set_col: str, threshold: float, num_hashes: int) -> DataFrame:
+    """Candidates without those whose sizes exclude the threshold or whose signatures agree far too little.
+
+    The share of equal hashes estimates the similarity; six standard errors below
+    the threshold are still let through.
+    """
+    sizes = members.groupBy(set_col).agg(F.count(F.lit(1)).alias("size"))
+    whole = signatures.groupBy(set_col).agg(F.array_sort(F.collect_list(F.struct("hash_no", "value"))).alias("hashes"))
+    sets = whole.join(sizes, set_col).select(set_col, "size", F.transform("hashes", lambda h: h["value"]).alias("hashes"))
+    for side in ("a", "b"):
+        own = sets.select(F.col(set_col).alias(side), F.col("size").alias(f"size_{side}"), F.col("hashes").alias(f"hashes_{side}"))
+        pairs = pairs.join(own, side)
+    equal = F.size(F.filter(F.zip_with("hashes_a", "hashes_b", lambda x, y: x == y), lambda same: same))
+    # A set smaller than the signature fills several bins with one member, so it gives fewer independent hashes.
+    independent = F.least("size_a", "size_b", F.lit(num_hashes))
+    least = F.lit(threshold) - F.sqrt(F.lit(threshold * (1 - threshold)) / independent) * 6
+    fits = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * threshold
+    return pairs.where(fits & (equal >= least * num_hashes)).select("a", "b")
+
+
 def exact_jaccard(pairs: DataFrame, members: DataFrame, set_col: str, item_col: str) -> DataFrame:
     """Exact Jaccard similarity of the given pairs: |A ∩ B| / |A ∪ B|."""
     items = members.select(F.col(set_col).alias("_s"), F.col(item_col).alias("_item")).distinct()
@@ -74,8 +95,8 @@ def similar_pairs(
     set_col: str,
     item_col: str,
     threshold: float,
-    rows_per_band: int = 2,
-    bands: int = 48,
+    rows_per_band: int = 4,
+    bands: int = 144,
 ) -> DataFrame:
     """Pairs (a < b) of sets whose exact Jaccard similarity is at least ``threshold``.
 
@@ -84,6 +105,6 @@ def similar_pairs(
     """
     shared_dir(members.sparkSession)
     members = members.select(set_col, item_col).distinct().checkpoint()
-    sigs = minhash_signatures(members, set_col, item_col, rows_per_band * bands)
-    pairs = candidate_pairs(sigs, set_col, rows_per_band)
-    return exact_jaccard(pairs, members, set_col, item_col).where(F.col("jaccard") >= threshold)
+    sigs = minhash_signatures(members, set_col, item_col, rows_per_band * bands).checkpoint()
+    pairs = likely_pairs(candidate_pairs(sigs, set_col, rows_per_band), sigs, members, set_col, threshold, rows_per_band * bands)
+    return exact_jaccard(pairs.checkpoint(), members, set_col, item_col).where(F.col("jaccard") >= threshold)
