@@ -2,7 +2,9 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -66,9 +68,18 @@ def test_lines_equal_plain_count(spark):
 
 def test_line_tables_find_their_keys_only():
     hashes = [hashlib.md5(bytes([i % 256, i // 256])).digest() for i in range(4000)]
-    table = line_dedup.LineTable.build(hashes[:3000], np.ones(3000, np.int64), np.arange(3000))
-    found, keepers = table.reader()(hashes)
-    assert found.tolist() == [True] * 3000 + [False] * 1000 and keepers[:3000].tolist() == list(range(3000))
+    table = line_dedup.LineTable.build(hashes[:3000], np.arange(1, 3001), np.arange(3000))
+    counts, keepers = table.reader()(hashes)
+    assert counts.tolist() == [*range(1, 3001), *[0] * 1000] and keepers[:3000].tolist() == list(range(3000))
+
+
+def test_lines_of_busy_shards_have_several_readers(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 50)
+    monkeypatch.setattr(line_dedup, "READER_LINES", 40)
+    docs = [(i, f"a line that every document has\na line that only number {i} has\nshort") for i in range(300)]
+    rows = line_dedup.drop_repeated_lines(spark.createDataFrame(docs, SCHEMA)).collect()
+    assert {r.doc_id: r.text for r in rows} == {i: t if i == 299 else t.split("\n", 1)[1] for i, t in docs}
+    assert {(r.n_lines, r.n_dropped) for r in rows if r.doc_id < 299} == {(3, 1)}
 
 
 def test_trie_join_equals_brute_force():
@@ -83,6 +94,30 @@ def test_trie_join_equals_brute_force():
     assert pairs == {(int(a), int(b)) for a, b in zip(*np.nonzero(near)) if a < b}
 
 
+def test_near_groups_equal_brute_force():
+    draw = np.random.default_rng(8)
+    centres = draw.integers(0, 1 << 63, 12, dtype=np.uint64)
+    flips = np.uint64(1) << draw.integers(0, 64, (5, 600), dtype=np.uint64)
+    prints = np.unique(np.repeat(centres, 50) ^ np.bitwise_xor.reduce(flips))
+    near = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 4
+    expected = np.arange(len(prints))
+    for _ in prints:
+        expected = np.where(near, expected, len(prints)).min(axis=1)
+    assert len(set(expected)) > 12
+    assert simhash.near_groups(prints, np.zeros(len(prints), np.int64), 4).tolist() == expected.tolist()
+
+
+def test_many_close_fingerprints_need_little_memory():
+    """43,745 fingerprints with up to three bits set: some 200 million near pairs in one bucket."""
+    ones = [1 << i for i in range(64)]
+    prints = np.array(sorted(sum(bits) for n in range(4) for bits in combinations(ones, n)), np.uint64)
+    tracemalloc.start()
+    groups = simhash.near_groups(prints, np.zeros(len(prints), np.int64), 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert not groups.any() and peak < 100e6
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     draw = random.Random(6)
     texts = [words(draw, 300) for _ in range(12)]
@@ -124,10 +159,11 @@ def plain_fingerprint(text):
     if any(len(word) > 64 for word in own):
         own = [word[i : i + 64] for word in own for i in range(0, len(word), 64)]
     entries = []
+    hashes = [xxh64_intdigest(word, 42) for word in own] + [0] * 4
     for i in range(max(1, len(own) - 4)) if own else ():
-        value = 42
-        for word in own[i : i + 5]:
-            value = xxh64_intdigest(word, value)
+        value = 0
+        for own_hash in hashes[i : i + 5]:
+            value = (value << 1 & (1 << 64) - 1 | value >> 63) ^ own_hash
         value = value << 26 & (1 << 64) - 1 | (1 << 26) - 1 - i
         entries.append(value - (value >> 63 << 64))
     return list(dict.fromkeys(min(entries[i : i + 16]) for i in range(max(1, len(entries) - 15)))) if entries else []

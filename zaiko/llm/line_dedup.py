@@ -3,13 +3,14 @@
 Lines are compared by key: stripped, and with A-Z in lower case. A key found in
 enough documents stays only in the document with the largest id that has it.
 
-The keys of all documents are counted by 128-bit hash. Those found often enough
-are cut into shards of bounded size, and each shard becomes a minimal perfect
-hash table: a few bit arrays give every key its own place in compact arrays of
-fingerprints, counts and keeping documents. The documents' line hashes then
-stream past their shard's table; line texts are neither joined nor shuffled.
-Each shard has several readers, so a line that every document has is looked up
-by many tasks. One join at the end brings each document its keys to drop.
+The keys of all documents are counted by 128-bit hash. All distinct ones are cut
+into shards of bounded size, and each shard becomes a minimal perfect hash table: a
+few bit arrays give every key its own place in compact arrays of fingerprints,
+counts and keeping documents. The documents' line hashes then stream past their
+shard's table, whose counts decide; line texts are neither joined nor shuffled. A
+shard has the more readers the more often its lines occur, so a line that every
+document has is looked up by many tasks. One join at the end brings each document
+its keys to drop.
 """
 
 from __future__ import annotations
@@ -24,12 +25,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from zaiko.llm.texts import documents, id_and_body, slices
+from zaiko.operators.joins import join_small
 from zaiko.session import shared_dir
 
 MIN_LETTERS = 20
 MIN_DOCUMENTS = 3
-SHARD_LINES = 10_000
-READERS = 16
+# Most distinct lines of a shard, about, and the lines that one reader looks up in it.
+SHARD_LINES = 20_000
+READER_LINES = 400_000
 NO_ID = -(1 << 63)  # stands for a null id, below all others
 
 
@@ -51,6 +54,11 @@ def place(first: np.ndarray, second: np.ndarray, level: int, size: int) -> np.nd
     return ((mixed ^ mixed >> np.uint64(32)) % np.uint64(size)).astype(np.int64)
 
 
+def short(hashes: np.ndarray) -> np.ndarray:
+    """The fingerprints that tables hold."""
+    return (hashes >> np.uint64(32)).astype(np.uint32)
+
+
 @dataclass
 class LineTable:
     """A minimal perfect hash over a set of keys, with an entry per key in each array.
@@ -80,15 +88,18 @@ class LineTable:
             sizes.append(size)
             levels.append(alone)
         index = np.concatenate(order)
-        arrays = np.array(sizes), np.packbits(np.concatenate(levels)), second[index], counts[index], keepers[index]
+        bits = np.packbits(np.concatenate(levels))
+        most = np.iinfo(np.uint32).max
+        arrays = np.array(sizes), bits, short(second[index]), np.minimum(counts[index], most).astype(np.uint32), keepers[index]
         return cls(*(array.tobytes() for array in arrays))
 
     def reader(self):
-        """A function from hashes to (found, document that keeps the line)."""
+        """A function from hashes to (number of documents, 0 for an unknown key; document that keeps the line)."""
         sizes = np.frombuffer(self.sizes, np.int64)
         bits = np.unpackbits(np.frombuffer(self.bits, np.uint8)).astype(bool)
         before = np.cumsum(bits) - 1
-        fingerprints, keepers = np.frombuffer(self.fingerprints, np.uint64), np.frombuffer(self.keepers, np.int64)
+        fingerprints, counts = np.frombuffer(self.fingerprints, np.uint32), np.frombuffer(self.counts, np.uint32)
+        keepers = np.frombuffer(self.keepers, np.int64)
 
         def look_up(hashes: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             first, second = halves(hashes)
@@ -97,7 +108,7 @@ class LineTable:
                 at = start + place(first[left], second[left], level, size)
                 index[left[bits[at]]] = before[at[bits[at]]]
                 left, start = left[~bits[at]], start + size
-            return (index >= 0) & (fingerprints[index] == second), keepers[index]
+            return np.where((index >= 0) & (fingerprints[index] == short(second)), counts[index], 0), keepers[index]
 
         return look_up
 
@@ -117,28 +128,31 @@ def line_hashes(bodies: DataFrame) -> DataFrame:
     return bodies.mapInArrow(run, "doc_id bigint, line binary")
 
 
-def shard_tables(frequent: DataFrame) -> DataFrame:
+def shard_tables(counted: DataFrame) -> DataFrame:
     """(shard, table): the lookup table of each shard of (shard, line, documents, keeper)."""
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         table = LineTable.build(list(rows["line"]), rows["documents"].to_numpy(np.int64), rows["keeper"].to_numpy(np.int64))
         return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "table": [list(astuple(table))]})
 
-    return frequent.groupBy("shard").applyInPandas(build, "shard int, table array<binary>")
+    return counted.groupBy("shard").applyInPandas(build, "shard int, table array<binary>")
 
 
-def probe(lines: DataFrame, tables: DataFrame, shard) -> DataFrame:
-    """(doc_id, line) of the lines that a document loses."""
-    asked = lines.select(
-        shard.alias("shard"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(READERS)).cast("int").alias("reader"),
+def probe(lines: DataFrame, tables: DataFrame, min_documents: int) -> DataFrame:
+    """(doc_id, line) of the lines that a document loses. ``lines``: (doc_id, line, shard)."""
+    readers = F.ceil(F.count(F.lit(1)) / READER_LINES).cast("int")
+    busy = lines.groupBy("shard").agg(readers.alias("readers")).where("readers > 1")
+    readers = F.coalesce("readers", F.lit(1))
+    asked = join_small(lines, busy, "shard", "left").select(
+        "shard",
+        F.pmod(F.xxhash64("doc_id"), readers).cast("int").alias("reader"),
         "doc_id",
         "line",
         F.lit(None).cast("array<binary>").alias("table"),
     )
-    offered = tables.select(
+    offered = join_small(tables, busy, "shard", "left").select(
         "shard",
-        F.explode(F.sequence(F.lit(0), F.lit(READERS - 1))).alias("reader"),
+        F.explode(F.sequence(F.lit(0), readers - 1)).alias("reader"),
         F.lit(None).cast("bigint").alias("doc_id"),
         F.lit(None).cast("binary").alias("line"),
         "table",
@@ -156,8 +170,9 @@ def probe(lines: DataFrame, tables: DataFrame, shard) -> DataFrame:
                 part = part.filter(part.column("line").is_valid())
                 if shard_now != shards[start] or not part.num_rows:
                     continue
-                found, keepers = look_up(part.column("line").to_pylist())
-                yield part.select(["doc_id", "line"]).filter(pa.array(found & (keepers != part.column("doc_id").to_numpy())))
+                counts, keepers = look_up(part.column("line").to_pylist())
+                lost = (counts >= min_documents) & (keepers != part.column("doc_id").to_numpy())
+                yield part.select(["doc_id", "line"]).filter(pa.array(lost))
 
     # Within a shard the tables come first, as they have no document.
     dealt = offered.unionByName(asked).repartition("shard", "reader").sortWithinPartitions("shard", F.col("doc_id").asc_nulls_first())
@@ -177,9 +192,8 @@ def drop_repeated_lines(
     bodies = id_and_body(docs, id_col, text_col)
     lines = line_hashes(bodies).checkpoint()
     counted = lines.groupBy("line").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper"))
-    frequent = counted.where(F.col("documents") >= min_documents).checkpoint()
-    shard = F.pmod(F.xxhash64("line"), F.lit(frequent.count() // SHARD_LINES + 1)).cast("int")
-    dropped = probe(lines, shard_tables(frequent.withColumn("shard", shard)), shard)
+    shard = F.pmod(F.xxhash64("line"), F.lit(lines.count() // SHARD_LINES + 1)).cast("int").alias("shard")
+    dropped = probe(lines.select("*", shard), shard_tables(counted.select("*", shard)), min_documents)
     by_document = dropped.groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("line").alias("_drops"))
 
     def run(batches):

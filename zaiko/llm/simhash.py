@@ -9,7 +9,9 @@ four bits agree on two blocks at least, so it is enough to compare fingerprints
 with equal values in a pair of blocks. Within such a bucket the sorted
 fingerprints are a binary trie, which is joined with itself: pairs of nodes are
 walked down together, bit by bit, adding up the bits in which they differ, and
-dropped once these exceed the limit.
+dropped once these exceed the limit. Links join groups as they are found, and node
+pairs that lie in one group already are not walked any further, so many close
+fingerprints cost neither the memory nor the time of all their pairs.
 """
 
 from __future__ import annotations
@@ -30,7 +32,9 @@ WORDS = 4
 MAX_BITS = 4
 SEED = 42
 # Most node pairs that are walked at once; more are walked in parts.
-FRONTIER = 1 << 20
+FRONTIER = 1 << 16
+# Fingerprints of whole buckets that are joined at once, unless one bucket has more.
+JOINED_ROWS = 200_000
 
 
 def fingerprint(text: bytes, words: int = WORDS) -> int:
@@ -53,11 +57,13 @@ def block_masks(max_bits: int) -> list[int]:
     return [a | b for a, b in combinations(blocks, 2)]
 
 
-def trie_pairs(prints: np.ndarray, buckets: np.ndarray, max_bits: int):
+def trie_pairs(prints: np.ndarray, buckets: np.ndarray, max_bits: int, groups: np.ndarray | None = None):
     """Index pairs of fingerprints of one bucket that differ in at most ``max_bits`` bits.
 
     Both arrays are sorted together, by bucket and fingerprint, without
-    repeats. A node is a range of rows that agree on all bits so far.
+    repeats. A node is a range of rows that agree on all bits so far. With
+    ``groups``, a group number per row that the caller may lower between two
+    results, pairs within a group may be left out.
     """
     starts = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1]])
     ends = np.r_[starts[1:], len(prints)]
@@ -69,6 +75,8 @@ def trie_pairs(prints: np.ndarray, buckets: np.ndarray, max_bits: int):
         if nodes.shape[1] > FRONTIER:
             waiting += [(bit, half) for half in np.array_split(nodes, 2, axis=1)]
             continue
+        if groups is not None:
+            nodes = nodes[:, ~in_one_group(groups, nodes)]
         a, a_end, b, b_end, differ = nodes
         single = (a_end - a == 1) & (b_end - b == 1)
         if single.any():
@@ -91,6 +99,13 @@ def trie_pairs(prints: np.ndarray, buckets: np.ndarray, max_bits: int):
         waiting.append((bit - 1, nodes[:, (a < a_end) & (b < b_end) & (differ <= max_bits)]))
 
 
+def in_one_group(groups: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """For each pair of nodes, whether all rows of both have the same group."""
+    a, a_end, b, b_end, _ = nodes
+    changes = np.cumsum(np.r_[False, groups[1:] != groups[:-1]])
+    return (groups[a] == groups[b]) & (changes[a] == changes[a_end - 1]) & (changes[b] == changes[b_end - 1])
+
+
 def split(prints: np.ndarray, start: np.ndarray, end: np.ndarray, bit: int) -> np.ndarray:
     """In each sorted range whose rows agree above ``bit``, where that bit becomes 1: a binary search."""
     low, high = start.copy(), end.copy()
@@ -116,6 +131,17 @@ def spanning(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
         root = new
 
 
+def near_groups(prints: np.ndarray, buckets: np.ndarray, max_bits: int) -> np.ndarray:
+    """For each fingerprint the first one of its bucket that links lead to. Arrays as for ``trie_pairs``."""
+    near = (buckets[1:] == buckets[:-1]) & (np.bitwise_count(prints[1:] ^ prints[:-1]) <= max_bits)
+    neighbours = np.flatnonzero(near)
+    groups = spanning(neighbours, neighbours + 1, len(prints))
+    for left, right in trie_pairs(prints, buckets, max_bits, groups):
+        if len(left):
+            groups[:] = spanning(groups[left], groups[right], len(prints))[groups]
+    return groups
+
+
 def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """(a, b): links that connect what ``max_bits`` or fewer differing bits connect. ``prints``: distinct (fingerprint).
 
@@ -134,25 +160,24 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         prints = rows[1].view(np.uint64)
         order = np.lexsort((prints, rows[0]))  # unsigned within the bucket
         prints = prints[order]
-        none = np.empty(0, np.int64)
-        left, right = map(np.concatenate, zip((none, none), *trie_pairs(prints, rows[0][order], max_bits)))
-        root = spanning(left, right, len(prints))
+        root = near_groups(prints, rows[0][order], max_bits)
         linked = np.flatnonzero(root != np.arange(len(prints)))
         arrays = [pa.array(prints[x].view(np.int64)) for x in (root[linked], linked)]
         return pa.RecordBatch.from_arrays(arrays, names=["a", "b"])
 
     def run(batches):
-        held, size = [], 0
+        held, size, enough = [], 0, JOINED_ROWS
         for batch in batches:
             rows = np.stack([batch.column(name).to_numpy() for name in ("bucket", "fingerprint")])
             held.append(rows)
             size += rows.shape[1]
-            if size > 200_000:
+            if size > enough:
                 rows = np.concatenate(held, axis=1)
                 last = np.searchsorted(rows[0], rows[0, -1])  # the last bucket may go on
                 if last:
                     yield join(rows[:, :last])
-                held, size = [rows[:, last:]], 0
+                held, size = [rows[:, last:]], rows.shape[1] - last
+                enough = max(JOINED_ROWS, 2 * size)  # a large bucket is copied seldom
         if held:
             yield join(np.concatenate(held, axis=1))
 

@@ -1,6 +1,7 @@
 """Document fingerprints by winnowing, with DataFrame operations only.
 
-Every run of five words is hashed; of each 16 neighbouring hashes the smallest is
+Every word is hashed once, and a rolling hash (a cyclic polynomial: rotate by one
+bit, add the next word) makes one hash of each run of five. Of each 16 neighbouring hashes the smallest is
 kept, the rightmost if several are equal, together with its position. So two
 texts that share 20 words in a row always share a fingerprint entry, and the
 positions tell where. Very long words count as several, so text without spaces
@@ -44,21 +45,31 @@ def words_of(text: Column) -> Column:
     return F.when(own != "", split).otherwise(F.array().cast("array<string>"))
 
 
-def from_each(values: Column, last: Column, make: Callable[[Column], Column]) -> Column:
-    """``make`` of every index from 0 to ``last``, for an array that may be empty."""
-    places = F.sequence(F.lit(0), F.greatest(last, F.lit(0)))
-    return F.when(F.size(values) > 0, F.transform(places, make)).otherwise(F.array().cast("array<bigint>"))
+def run_hashes(words: Column) -> Column:
+    """A hash of each run of GRAM_WORDS words; of all words if there are fewer."""
+
+    def rolled(hashes: Column) -> Column:
+        runs = hashes
+        for step in range(1, GRAM_WORDS):
+            runs = F.transform(runs, add_word(hashes, step))
+        return F.slice(runs, F.lit(1), F.greatest(F.size(words) - GRAM_WORDS + 1, F.lit(1)))
+
+    def add_word(hashes: Column, step: int) -> Callable[[Column, Column], Column]:
+        """Lengthen the run from each place on by the word ``step`` places on."""
+        return lambda run, i: (
+            F.shiftleft(run, 1).bitwiseOR(F.shiftrightunsigned(run, 63)).bitwiseXOR(F.get(hashes, i + step))
+        )
+
+    padding = F.array_repeat(F.lit(0).cast("bigint"), GRAM_WORDS - 1)
+    own = let(F.concat(F.transform(words, lambda word: F.xxhash64(word)), padding), rolled)
+    return F.when(F.size(words) > 0, own).otherwise(F.array().cast("array<bigint>"))
 
 
 def winnow(text: Column) -> Column:
     """The fingerprint of a text as an array of entries, in text order."""
 
     def grams(words: Column) -> Column:
-        def entry(i: Column) -> Column:
-            gram = F.xxhash64(*(F.get(words, i + n) for n in range(GRAM_WORDS)))
-            return F.shiftleft(gram, POSITION_BITS).bitwiseOR(LAST - i)
-
-        return from_each(words, F.size(words) - GRAM_WORDS, entry)
+        return F.transform(run_hashes(words), lambda run, i: F.shiftleft(run, POSITION_BITS).bitwiseOR(LAST - i))
 
     def least(step: int) -> Callable[[Column], Column]:
         """The least of four entries ``step`` apart, from each place on."""
