@@ -1,6 +1,7 @@
 """De-duplication, mixing, fingerprints, quality and the pipeline on small made-up corpora."""
 
 import hashlib
+import math
 import random
 import tracemalloc
 from collections import Counter, defaultdict
@@ -189,6 +190,32 @@ def test_repeated_word_windows():
     assert quality_rules.duplicate_lines(b"a\n\n a\na\n\n") == 1
 
 
+def test_quality_verdicts_equal_plain_counts(spark):
+    draw = random.Random(13)
+    texts = [words(draw, draw.randint(0, 200), 12) + draw.choice(["", " #é|", "\nw1 w2\n\nw1 w2"]) for _ in range(80)] + [None, " \n"]
+    trusted = range(0, 80, 2)
+    held_back = {i for i in trusted if (xxh64_intdigest(i.to_bytes(8, "little"), 42) + (1 << 63)) % (1 << 64) % 5 == (1 << 63) % 5}
+    grams = [[*own, *zip(own, own[1:])] for own in ((t or "").split() for t in texts)]
+    good = Counter(gram for i in trusted if i not in held_back for gram in grams[i])
+    everything = Counter(gram for own in grams for gram in own)
+    share = good.total() / everything.total()
+    ratio = {gram: math.log(good[gram] + 3) - math.log(n * share + 3) for gram, n in everything.items()}
+    scores = [sum(ratio[gram] for gram in own) / max(1, len(own)) for own in grams]
+    lowest, median = np.quantile([round(scores[i], 3) for i in held_back if grams[i]], [0.005, 0.5])
+
+    ids = spark.createDataFrame([(i,) for i in trusted], "id long")
+    rows = {r.doc_id: r for r in quality_rules.judge_quality(spark.createDataFrame(list(enumerate(texts)), SCHEMA), ids).collect()}
+    assert len(rows) == len(texts) and 0 < len(held_back) < len(trusted)
+    for i, text in enumerate(texts):
+        own, lines = (text or "").split(), [line for line in (text or "").split("\n") if line.strip()]
+        row = rows[i]
+        assert row.score == pytest.approx(scores[i])
+        assert (row.n_words, row.word_chars, row.n_symbols) == (len(own), len("".join(own)), sum(c in "#*$%&|<>" for c in text or ""))
+        assert row.n_dup_lines == len(lines) - len(set(lines))
+        assert row.base_failed == (len(own) < 50 or 2 * row.n_repeat_words > len(own))
+        assert row.kept == (not row.base_failed and scores[i] >= 2 * lowest - median)
+
+
 def corpus(count):
     """Good prose and junk with symbols, made up for the test: (doc_id, text, lang, source, n_chars) and labels."""
     draw = random.Random(10)

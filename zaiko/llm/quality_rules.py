@@ -3,9 +3,10 @@
 Hashed words and word pairs are counted over all trusted documents and over the
 whole corpus. Two smoothed multinomials follow, and each document's score is
 its log-likelihood ratio between them, divided by its number of n-grams. The
-threshold comes from the trusted documents' own scores, twice as far below their
-median as a low quantile, so trusted wording passes and the same input always
-gives the same verdicts. Simple counts per
+threshold comes from a fixed fifth of the trusted documents that is left out of the
+trusted counts, so their scores are those of good texts the model has not seen: it
+lies twice as far below their median as a low quantile. The same input always gives
+the same verdicts. Simple counts per
 document (words, symbols, repeated lines and word windows) come along, and two
 fixed rules on them reject documents whatever their score.
 """
@@ -32,8 +33,8 @@ MAX_REPEATED_PERCENT = 50
 SMOOTHING = 3.0
 # The quantile of trusted documents' scores that sets the threshold.
 LOW_QUANTILE = 0.005
-# Scores down to minus this always pass: such texts fit either wording about as well.
-TOLERANCE = 0.1
+# One trusted document in this many, by hash of its id, is held back for the threshold.
+HELD_BACK = 5
 
 
 def ngram_buckets(words: list[bytes]) -> np.ndarray:
@@ -108,14 +109,16 @@ def judge_quality(
 ) -> DataFrame:
     """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, score, kept) per row.
 
-    ``trusted_ids`` has one column of ids of trusted documents. Without any
-    trusted document all scores are about 0 and only the fixed rules reject. A
+    ``trusted_ids`` has one column of ids of trusted documents. If chance holds
+    back none of a few, the threshold comes from those counted. Without any
+    trusted document all scores are 0 and only the fixed rules reject. A
     null or empty text has no words and fails them; repeated rows each count and
     each get their row.
     """
     shared_dir(docs.sparkSession)
     bodies = id_and_body(docs, id_col, text_col)
-    trusted = trusted_ids.toDF("doc_id").dropna().distinct().withColumn("trusted", F.lit(True))
+    trusted = trusted_ids.toDF("doc_id").dropna().distinct()
+    trusted = trusted.withColumn("trusted", F.pmod(F.xxhash64("doc_id"), F.lit(HELD_BACK)) != 0)
     # Texts stay where they are unless there are too many trusted ids to broadcast.
     counts = count_ngrams(join_small(bodies, trusted, "doc_id", "left").select("body", "trusted"))
     ratios = log_ratios(*counts) if counts[0].any() else np.zeros(BUCKETS)
@@ -132,9 +135,12 @@ def judge_quality(
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     fields = [*((name, pa.int64()) for name in names), ("score", pa.float64())]
     scored = per_document(bodies, make, fields).checkpoint()
-    worded = scored.join(trusted, "doc_id", "left_semi").where("n_words > 0")
-    lowest, median = worded.agg(F.percentile_approx("score", [low, 0.5], 100_000)).first()[0] or (0.0, 0.0)
-    threshold = min(2 * lowest - median, -TOLERANCE)
+    # Exact quantiles of rounded scores: few distinct values, whatever the number of documents.
+    quantiles = F.percentile(F.round("score", 3), F.array(F.lit(low), F.lit(0.5)))
+    own = join_small(scored.where("n_words > 0"), trusted, "doc_id").groupBy("trusted").agg(quantiles.alias("scores"))
+    found = {row.trusted: row.scores for row in own.collect()}
+    lowest, median = found.get(False) or found.get(True) or (0.0, 0.0)
+    threshold = 2 * lowest - median
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return scored.select(
         "doc_id",
