@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from support import spark_rows
 from zaiko.operators.compare import COMPARISON_COLUMNS
 from zaiko.operators.history import HistoryStore
+from zaiko.operators.lines import product_totals_from
 from zaiko.plans.flows import TableFlow
 from zaiko.sources import schemas
 from zaiko.sources.tables import Inventory
@@ -226,3 +227,12 @@ def test_plan_shape_does_not_grow_with_snapshots(spark, sf_small, sf_medium):
         return _plan(TableFlow.load(spark, folder).derived).count("Exchange")
 
     assert exchanges(sf_small) == exchanges(sf_medium)
+
+
+def test_totals_of_delivered_tables_need_one_shuffle(spark, sf_small):
+    assert _plan(TableFlow.load(spark, sf_small).all_totals).count("Exchange") == 1
+
+
+def test_totals_of_delivered_tables_equal_those_of_clean_lines(spark, sf_small):
+    flow = TableFlow.load(spark, sf_small)
+    assert spark_rows(flow.all_totals) == spark_rows(product_totals_from(flow.lines, flow.master))
