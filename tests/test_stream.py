@@ -63,3 +63,11 @@ def test_arrivals_read_kept_totals_and_merging_changes_nothing(spark, scratch):
     upto, folder = merging._merged()
     assert upto == 3 and 2 not in {r.upload_id for r in spark.read.parquet(f"{folder}/stock_counts").collect()}
     assert all("batch=4" in path or folder in path for path in merging._state("stock_counts", 4).inputFiles())
+
+
+def test_a_store_is_written_as_one_file(spark, scratch):
+    keeper = ComparisonMaintainer(spark, f"{scratch}/state", f"{scratch}/out")
+    rows = spark.range(400).selectExpr("concat('S', id % 3) AS store_code", "id AS n").repartition(8)
+    keeper._replace(rows, "rows")
+    written = spark.read.parquet(f"{scratch}/out/rows")
+    assert written.count() == 400 and len(written.inputFiles()) == 3

@@ -191,8 +191,12 @@ class ComparisonMaintainer:
         pointer.write.mode("append").parquet(f"{self.state_dir}/merged")
 
     def _replace(self, rows: DataFrame, name: str) -> None:
-        """Overwrite the partitions of the stores in ``rows``, and no others."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        """Overwrite the partitions of the stores in ``rows``, and no others.
+
+        A store's rows are brought together first. Otherwise every task would write a
+        file for every store.
+        """
+        writer = rows.hint("rebalance", "store_code").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("store_code").parquet(f"{self.output_dir}/{name}")
 
     def comparison(self) -> DataFrame:
