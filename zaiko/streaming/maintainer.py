@@ -37,6 +37,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from zaiko.operators.compare import COMPARISON_COLUMNS
+from zaiko.operators.joins import checked_small, join_small
 from zaiko.operators.slots import slot_upsert
 from zaiko.plans.analysis import stockout_alerts
 from zaiko.plans.flows import TableFlow
@@ -46,9 +47,6 @@ from zaiko.sources.versions import read_or_empty
 
 _KINDS = {"uploads": schemas.UPLOADS, "stock_counts": schemas.STOCK_COUNTS, "product_master": schemas.PRODUCT_MASTER}
 
-# Arrival times decide which re-upload wins, so all microseconds are kept.
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
 # Buckets of uploads that each batch's state is stored in. Existing state keeps its number.
 BUCKETS = 128
 # Batches after which the state is merged.
@@ -74,8 +72,9 @@ def _bucket() -> Column:
 
 
 def _envelope(df: DataFrame, kind: str) -> DataFrame:
-    """Tag a stream's rows with their table and pack them into one struct column."""
-    return df.select(F.lit(kind).alias("kind"), F.col("upload_id"), F.to_json(F.struct(*df.columns), _EXACT_TIMES).alias("payload"))
+    """Tag a stream's rows with their table and pack them into that table's struct column; the others are null."""
+    packed = [(F.struct(*df.columns) if name == kind else F.lit(None).cast(schema)).alias(name) for name, schema in _KINDS.items()]
+    return df.select(F.lit(kind).alias("kind"), "upload_id", *packed)
 
 
 def read_arrivals(spark: SparkSession, folders: dict[str, str], files_per_trigger: int | None = None) -> DataFrame:
@@ -125,19 +124,21 @@ class ComparisonMaintainer:
         bucketed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            for kind, schema in _KINDS.items():
-                rows = batch.where(F.col("kind") == kind).select(F.from_json("payload", schema, _EXACT_TIMES).alias("r")).select("r.*")
-                self._write(rows, f"{self.state_dir}/{kind}/batch={batch_id}")
-            self._total(batch.where("kind <> 'uploads'").select("upload_id").distinct(), batch_id)
-            touched_ids = batch.select("upload_id").distinct()
-            stores = self._state("uploads", batch_id).join(touched_ids, "upload_id", "left_semi").select("store_code").distinct()
-            self._refresh(stores, batch_id)
-            if (batch_id + 1) % self.merge_every == 0:
-                self._merge(batch_id)
-        finally:
-            batch.unpersist()
+        for kind in _KINDS:
+            self._write(batch.where(F.col("kind") == kind).select(f"{kind}.*"), f"{self.state_dir}/{kind}/batch={batch_id}")
+        # From here on the batch is read from the state, of which a few columns are enough.
+        arrived = {kind: self._arrived(kind, batch_id) for kind in _KINDS}
+        with_lines = checked_small(arrived["stock_counts"].union(arrived["product_master"]).distinct())
+        self._total(with_lines, batch_id)
+        touched = with_lines.union(arrived["uploads"]).distinct()
+        stores = self._state("uploads", batch_id).join(touched, "upload_id", "left_semi").select("store_code").distinct()
+        self._refresh(checked_small(stores), batch_id)
+        if (batch_id + 1) % self.merge_every == 0:
+            self._merge(batch_id)
+
+    def _arrived(self, kind: str, batch_id: int) -> DataFrame:
+        """(upload_id): the uploads that a batch brought rows of."""
+        return self.spark.read.schema(_KINDS[kind]).parquet(f"{self.state_dir}/{kind}/batch={batch_id}").select("upload_id").distinct()
 
     def _buckets_of(self, ids: DataFrame) -> list[int]:
         return [row[0] for row in ids.select(_bucket()).distinct().collect()]  # at most BUCKETS numbers
@@ -159,12 +160,13 @@ class ComparisonMaintainer:
         """The latest totals of the given uploads."""
         rows = self._state("totals", batch_id, buckets).join(ids, "upload_id", "left_semi")
         latest = rows.groupBy("upload_id").agg(F.max("as_of").alias("as_of"))
-        return rows.join(latest, ["upload_id", "as_of"], "left_semi")
+        return join_small(rows, latest, ["upload_id", "as_of"], "left_semi")
 
     def _refresh(self, stores: DataFrame, batch_id: int) -> None:
         uploads = self._state("uploads", batch_id).join(stores, "store_code", "left_semi")
-        ids = slot_upsert(uploads).where("has_file").select("upload_id")
+        ids = checked_small(slot_upsert(uploads).where("has_file").select("upload_id"))
         flow = TableFlow(self._inventory(uploads))
+        flow.sequence = checked_small(flow.sequence)
         flow.all_totals = self._totals(ids, batch_id, self._buckets_of(ids)).drop("as_of")
         # Touched stores are rewritten whole. Each gets a marker row, so that the old rows of
         # a store that has no comparison or no alert any more are replaced too.
