@@ -146,6 +146,21 @@ def test_few_candidates_among_many_sets(spark):
     assert candidates.count() < len(sets) ** 2 / 2 * 0.15
 
 
+def test_alike_sets_travel_once_per_shard_not_per_pair(spark):
+    """Eighty made-up stores of one kind, of which every pair is compared."""
+    draw = random.Random(5)
+    common = [f"p{i}" for i in range(300)]
+    sets = {f"s{i:02d}": set(draw.sample(common, 200)) for i in range(80)}
+    members = spark.createDataFrame([(s, p) for s, items in sets.items() for p in items], "s string, p string")
+    exact = brute_jaccard(sets)
+    pairs = spark.createDataFrame(list(exact), "a string, b string")
+    compared = similarity.exact_jaccard(pairs, members, "s", "p", shard_items=3000)  # six shards
+    got = {(r["a"], r["b"]): r["jaccard"] for r in compared.collect()}
+    assert got.keys() == exact.keys() and all(math.isclose(got[pair], exact[pair]) for pair in exact)
+    plan = compared._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInPandas" in plan and "Join" not in plan  # no join of pairs with members
+
+
 def test_similar_assortments_against_brute_force(spark, sf_small, flow):
     newest = flow.tagged_totals.where((F.col("slot_no") == F.col("newest_slot")) & (F.col("product") != UNREGISTERED))
     sets = defaultdict(set)

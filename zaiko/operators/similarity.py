@@ -9,19 +9,31 @@ tagged with the distance, so small sets still compare bin by bin.
 Signatures are cut into bands; sets sharing a band value become candidate
 pairs. Bands of four hashes keep sets with little in common apart: with 144 bands a
 pair at Jaccard 0.55 is missed with probability of the order of 1e-6, and one at 0.15
-becomes a candidate in 7 % of cases. Of the candidates, those go whose sizes or whole
+becomes a candidate in 7 % of cases. Of the candidates, those go whose sizes or
 signatures rule the threshold out. Only the others are compared member by member, so
 reported values are exact and only recall is probabilistic.
+
+Sets of one kind may all lie just below the threshold, and then nearly every pair of
+them is compared. So nothing large travels per pair, only the pair itself.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zaiko.operators.joins import join_small
+from zaiko.operators.joins import checked_small, join_small
 from zaiko.session import shared_dir
 
+# Members of the sets that one shard holds, and the least number of shards, which keeps all cores busy.
+SHARD_ITEMS = 2_000_000
+MIN_SHARDS = 4
+
 
 def minhash_signatures(members: DataFrame, set_col: str, item_col: str, num_hashes: int) -> DataFrame:
     """(set, hash_no, value): one-permutation MinHash signature with rotation densification."""
@@ -58,36 +70,69 @@ def candidate_pairs(signatures: DataFrame, set_col: str, rows_per_band: int) ->
 def likely_pairs(pairs: DataFrame, signatures: DataFrame, members: DataFrame, set_col: str, threshold: float, num_hashes: int) -> DataFrame:
     """Candidates without those whose sizes exclude the threshold or whose signatures agree far too little.
 
-    The share of equal hashes estimates the similarity; six standard errors below
-    the threshold are still let through.
+    One bit of each hash is enough to tell, so a set travels as a few numbers however many
+    pairs it is in. Bits of equal hashes agree and half of the others do too; six standard
+    errors below what the threshold gives are still let through.
     """
     sizes = members.groupBy(set_col).agg(F.count(F.lit(1)).alias("size"))
-    whole = signatures.groupBy(set_col).agg(F.array_sort(F.collect_list(F.struct("hash_no", "value"))).alias("hashes"))
-    sets = whole.join(sizes, set_col).select(set_col, "size", F.transform("hashes", lambda h: h["value"]).alias("hashes"))
+    words = range((num_hashes + 63) // 64)
+    bit = F.expr("shiftleft(value & 1L, hash_no % 64)")
+    bits = signatures.groupBy(set_col).agg(*(F.bit_or(F.when(F.floor(F.col("hash_no") / 64) == w, bit)).alias(f"w{w}") for w in words))
+    sets = checked_small(bits.join(sizes, set_col))
     for side in ("a", "b"):
-        own = sets.select(F.col(set_col).alias(side), F.col("size").alias(f"size_{side}"), F.col("hashes").alias(f"hashes_{side}"))
-        pairs = pairs.join(own, side)
-    equal = F.size(F.filter(F.zip_with("hashes_a", "hashes_b", lambda x, y: x == y), lambda same: same))
+        own = [F.col(f"w{w}").alias(f"{side}{w}") for w in words]
+        pairs = pairs.join(sets.select(F.col(set_col).alias(side), F.col("size").alias(f"size_{side}"), *own), side)
+    differing = reduce(add, (F.bit_count(F.col(f"a{w}").bitwiseXOR(F.col(f"b{w}"))) for w in words))
     # A set smaller than the signature fills several bins with one member, so it gives fewer independent hashes.
     independent = F.least("size_a", "size_b", F.lit(num_hashes))
-    least = F.lit(threshold) - F.sqrt(F.lit(threshold * (1 - threshold)) / independent) * 6
+    agreeing = (1 + threshold) / 2
+    least = F.lit(agreeing) - F.sqrt(F.lit(agreeing * (1 - agreeing)) / independent) * 6
     fits = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * threshold
-    return pairs.where(fits & (equal >= least * num_hashes)).select("a", "b")
-
-
-def exact_jaccard(pairs: DataFrame, members: DataFrame, set_col: str, item_col: str) -> DataFrame:
-    """Exact Jaccard similarity of the given pairs: |A ∩ B| / |A ∪ B|."""
-    items = members.select(F.col(set_col).alias("_s"), F.col(item_col).alias("_item")).distinct()
-    sizes = items.groupBy("_s").agg(F.count(F.lit(1)).alias("_size"))
-    left = pairs.join(items.withColumnRenamed("_s", "a"), "a")
-    shared = left.join(items.withColumnRenamed("_s", "b"), ["b", "_item"]).groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("_inter")
+    return pairs.where(fits & (F.lit(num_hashes) - differing >= least * num_hashes)).select("a", "b")
+
+
+def _jaccard_in_cell(sets: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
+    """The similarity of each pair (a, b), whose sets (_s, items) are all given."""
+    values = np.zeros(len(pairs))
+    if len(pairs):
+        _, codes = np.unique(np.concatenate(sets["items"].to_numpy()), return_inverse=True)
+        own = dict(zip(sets["_s"], np.split(codes, np.cumsum(sets["items"].map(len))[:-1])))
+        marked = np.zeros(codes.max() + 1, dtype=bool)
+        for a, rows in pairs.groupby("a").indices.items():
+            marked[own[a]] = True
+            others = [own[b] for b in pairs["b"].to_numpy()[rows]]
+            shared = np.array([np.count_nonzero(marked[other]) for other in others])
+            values[rows] = shared / (len(own[a]) + np.array([len(other) for other in others]) - shared)
+            marked[own[a]] = False
+    return pd.DataFrame({"a": pairs["a"], "b": pairs["b"], "jaccard": values})
+
+
+def exact_jaccard(pairs: DataFrame, members: DataFrame, set_col: str, item_col: str, shard_items: int = SHARD_ITEMS) -> DataFrame:
+    """Jaccard similarity of the given pairs: |A ∩ B| / |A ∪ B|, with 64-bit hashes for the members.
+
+    Sets are dealt into shards, and the pairs between two shards are compared in one
+    place. So a set travels once per shard and not once per pair, of which there may be
+    very many, and no task holds more than two shards.
+    """
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("_s")).distinct()
+    wanted = join_small(members.select(F.col(set_col).alias("_s"), F.xxhash64(item_col).alias("_item")), paired, "_s", "left_semi")
+    sets = wanted.groupBy("_s").agg(F.collect_set("_item").alias("items")).checkpoint()
+    shards = max(MIN_SHARDS, (sets.agg(F.sum(F.size("items"))).first()[0] or 0) // shard_items + 1)
+
+    def cell(one, other) -> list:
+        return [F.least(one, other).alias("low"), F.greatest(one, other).alias("high")]
+
+    def shard(name: str):
+        return F.pmod(F.xxhash64(name), F.lit(shards))
+
+    dealt = sets.withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).select(*cell(shard("_s"), F.col("_other")), "_s", "items")
+    asked = pairs.select(*cell(shard("a"), shard("b")), "a", "b")
+    kinds = {field.name: field.dataType.simpleString() for field in pairs.schema}
+    return (
+        dealt.groupBy("low", "high")
+        .cogroup(asked.groupBy("low", "high"))
+        .applyInPandas(_jaccard_in_cell, f"a {kinds['a']}, b {kinds['b']}, jaccard double")
     )
-    with_shared = pairs.join(shared, ["a", "b"], "left")
-    with_a = join_small(with_shared, sizes.withColumnRenamed("_s", "a").withColumnRenamed("_size", "_sa"), "a")
-    with_sizes = join_small(with_a, sizes.withColumnRenamed("_s", "b").withColumnRenamed("_size", "_sb"), "b")
-    inter = F.coalesce(F.col("_inter"), F.lit(0))
-    return with_sizes.select("a", "b", (inter / (F.col("_sa") + F.col("_sb") - inter)).alias("jaccard"))
 
 
 def similar_pairs(
