@@ -32,3 +32,15 @@ def test_checked_join_falls_back_to_merge(spark):
     a = sorted(join_small(big, small, "k", max_rows=0).collect())
     b = sorted(join_small(big, small, "k").collect())
     assert a == b and len(a) == 5000
+
+
+def test_the_rows_to_number_are_worked_out_once(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def seen(value: int) -> int:
+        worked_out.add(1)
+        return value
+
+    rows = spark.range(100).select((F.col("id") % 3).alias("g"), F.udf(seen, "bigint")("id").alias("v"))
+    assert number_within(rows, ["g"], ["v"], "n").where("n = v div 3 + 1").count() == 100
+    assert worked_out.value == 100

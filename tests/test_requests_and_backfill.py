@@ -4,7 +4,7 @@ import pytest
 
 from test_jobs_small import t, write_tables
 from zaiko.operators.history import HistoryStore
-from zaiko.plans import analysis, backfill, views
+from zaiko.plans import analysis, backfill, comparison, flows, views
 from zaiko.sources import schemas
 
 HEADERS = ["商品名", "棚番", "旧在庫", "新在庫", "増減数", "変動率(%)"]
@@ -86,6 +86,17 @@ def test_backfill_saves_after_every_arrival_and_diffs_neighbours(spark, folder,
     assert any_two == {"w": "added", "y": "changed"}
 
 
+def test_a_store_too_large_for_one_task_is_compared_alike(spark, folder, monkeypatch):
+    uploads = [upload(10 * s + i, i, i, store=f"S{s}") for s in (1, 2) for i in (1, 2)]
+    tables(spark, folder, uploads, lines(11, b=1, a=2), lines(12, c=1), lines(21, a=1), lines(22, a=3, z=1))
+    whole = comparison.store_comparison(spark, folder)
+    assert "ExistingRDD" not in whole._jdf.queryExecution().executedPlan().toString()  # numbered without a detour over disk
+    monkeypatch.setattr(flows, "WHOLE_STORE_LINES", 1)
+    spread = comparison.store_comparison(spark, folder)
+    assert "ExistingRDD" in spread._jdf.queryExecution().executedPlan().toString()
+    assert sorted(whole.collect()) == sorted(spread.collect()) and whole.count() == 5
+
+
 def test_runs_without_their_commit_are_invisible(spark, folder, scratch):
     tables(spark, folder, [upload(1, 1, 1), upload(2, 2, 2)], lines(1, x=1), lines(2, x=2))
     backfill.save_backfill(spark, folder, f"{scratch}/history")

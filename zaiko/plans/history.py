@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from zaiko.functions.rates import change_direction
 from zaiko.functions.shelves import is_warehouse
 from zaiko.operators import report as rpt
-from zaiko.operators.history import HistoryStore
+from zaiko.operators.history import SAVED_ROW_COLUMNS, HistoryStore
 from zaiko.operators.ranking import number_rows
 from zaiko.plans.flows import TableFlow
 from zaiko.session import fresh_subdir
@@ -23,11 +23,16 @@ SAVED_AT = "2026-12-31 23:59:59"
 RUN_COLUMNS = ["store_code", "file_names", "run_seq", "saved_at", "file_count", "product_count"]
 
 
+def _kept_comparison(flow: TableFlow) -> DataFrame:
+    """What a save needs of the comparison, worked out once, as saving reads it several times."""
+    return flow.comparison.select(*SAVED_ROW_COLUMNS).checkpoint()
+
+
 def saved_history(spark: SparkSession, tables_dir: str) -> HistoryStore:
     """A new history holding one save of every comparable store."""
     flow = TableFlow.load(spark, tables_dir)
     store = HistoryStore(spark, fresh_subdir(spark, "history"))
-    store.save(flow.comparison, flow.sequence, SAVED_AT)
+    store.save(_kept_comparison(flow), flow.sequence, SAVED_AT)
     return store
 
 
@@ -45,7 +50,7 @@ def history_save_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     flow = TableFlow.load(spark, tables_dir)
     store = HistoryStore(spark, fresh_subdir(spark, "history"))
-    cmp, seq = flow.comparison, flow.sequence
+    cmp, seq = _kept_comparison(flow), flow.sequence
     stores = number_rows(seq.where("comparable").select("store_code").distinct(), [F.col("store_code")], "n").checkpoint()
     half = stores.agg(F.ceil(F.count(F.lit(1)) / 2)).first()[0] or 0
     first_part = stores.where(F.col("n") <= half).select("store_code")
