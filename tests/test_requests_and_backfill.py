@@ -86,6 +86,14 @@ def test_backfill_saves_after_every_arrival_and_diffs_neighbours(spark, folder,
     assert any_two == {"w": "added", "y": "changed"}
 
 
+def test_totals_do_not_travel_once_per_run(spark, folder):
+    tables(spark, folder, [upload(i, i, i, str(i)) for i in (1, 2, 3)], lines(1, x=1), lines(2, x=2), lines(3, x=3))
+    diff = backfill.comparison_history_diff(spark, folder)
+    plan = diff._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(home_store" not in plan and "hashpartitioning(run" not in plan
+    assert [(r["run_no"], r["prev_qty"], r["qty"]) for r in diff.collect()] == [(2, 2, 3)]
+
+
 def test_a_store_too_large_for_one_task_is_compared_alike(spark, folder, monkeypatch):
     uploads = [upload(10 * s + i, i, i, store=f"S{s}") for s in (1, 2) for i in (1, 2)]
     tables(spark, folder, uploads, lines(11, b=1, a=2), lines(12, c=1), lines(21, a=1), lines(22, a=3, z=1))
