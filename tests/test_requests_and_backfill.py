@@ -3,6 +3,7 @@
 import pytest
 
 from test_jobs_small import t, write_tables
+from zaiko.operators import lines as line_ops
 from zaiko.operators.history import HistoryStore
 from zaiko.plans import analysis, backfill, comparison, flows, views
 from zaiko.sources import schemas
@@ -105,6 +106,10 @@ def test_a_store_too_large_for_one_task_is_compared_alike(spark, folder, monkeyp
     assert sorted(whole.collect()) == sorted(spread.collect()) and whole.count() == 5
 
 
+def test_tasks_do_not_grow_with_the_tables(spark, folder):
+    assert line_ops.dealt(spark.range(9), 50 * line_ops.TASK_ROWS, "id").rdd.getNumPartitions() == 51
+
+
 def test_runs_without_their_commit_are_invisible(spark, folder, scratch):
     tables(spark, folder, [upload(1, 1, 1), upload(2, 2, 2)], lines(1, x=1), lines(2, x=2))
     backfill.save_backfill(spark, folder, f"{scratch}/history")
