@@ -5,7 +5,7 @@ import pytest
 from test_jobs_small import t, write_tables
 from zaiko.operators import lines as line_ops
 from zaiko.operators.history import HistoryStore
-from zaiko.plans import analysis, backfill, comparison, flows, views
+from zaiko.plans import analysis, backfill, comparison, flows, ingest, views
 from zaiko.sources import schemas
 
 HEADERS = ["商品名", "棚番", "旧在庫", "新在庫", "増減数", "変動率(%)"]
@@ -108,6 +108,10 @@ def test_a_store_too_large_for_one_task_is_compared_alike(spark, folder, monkeyp
 
 def test_tasks_do_not_grow_with_the_tables(spark, folder):
     assert line_ops.dealt(spark.range(9), 50 * line_ops.TASK_ROWS, "id").rdd.getNumPartitions() == 51
+    tables(spark, folder, [upload(1, 1, 1)], lines(1, x=1, y=2))
+    repeated = ingest.repeated_lines(spark, folder)
+    plan = repeated._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2  # each table is dealt once, before anything is counted
 
 
 def test_runs_without_their_commit_are_invisible(spark, folder, scratch):
