@@ -236,3 +236,17 @@ def test_totals_of_delivered_tables_need_one_shuffle(spark, sf_small):
 def test_totals_of_delivered_tables_equal_those_of_clean_lines(spark, sf_small):
     flow = TableFlow.load(spark, sf_small)
     assert spark_rows(flow.all_totals) == spark_rows(product_totals_from(flow.lines, flow.master))
+
+
+def _shuffles(df):
+    return re.findall(r"(?<!Broadcast)Exchange .*", _plan(df))
+
+
+def test_a_comparison_shuffles_the_delivered_rows_once_and_nothing_else(spark, sf_small):
+    assert len(_shuffles(TableFlow.load(spark, sf_small).comparison)) == 1
+
+
+def test_a_comparison_does_not_depend_on_whether_stores_stay_whole(spark, sf_small):
+    whole, spread = TableFlow.load(spark, sf_small), TableFlow.load(spark, sf_small)
+    spread.whole_stores = False
+    assert spark_rows(whole.comparison) == spark_rows(spread.comparison)
