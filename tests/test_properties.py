@@ -250,3 +250,12 @@ def test_a_comparison_does_not_depend_on_whether_stores_stay_whole(spark, sf_sma
     whole, spread = TableFlow.load(spark, sf_small), TableFlow.load(spark, sf_small)
     spread.whole_stores = False
     assert spark_rows(whole.comparison) == spark_rows(spread.comparison)
+
+
+def test_saved_rows_get_their_run_without_a_shuffle(spark, sf_small, scratch, monkeypatch):
+    flow, store, plans = TableFlow.load(spark, sf_small), HistoryStore(spark, scratch), []
+    comparison = flow.comparison.checkpoint()
+    pending = store.pending_runs(comparison, flow.sequence, "2026-12-31 23:59:59").checkpoint()
+    monkeypatch.setattr(store, "write_keyed_rows", lambda rows, batch: plans.append(_shuffles(rows)))
+    store.write_rows(comparison, pending, "one")
+    assert plans == [[]]
