@@ -260,6 +260,32 @@ def test_anomaly_scores_flag_an_injected_miscount(spark):
     assert len(flagged) <= 3
 
 
+def test_a_product_series_totals_the_uploads_once(spark, sf_small):
+    from zaiko.operators import models
+
+    flow = TableFlow.load(spark, sf_small)
+    plan = models.product_series(flow.tagged_totals, flow.sequence)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("stock_counts.parquet") == 1
+
+
+def test_anomaly_scores_use_medians_over_the_counts_a_product_was_found_at(spark):
+    # Made-up counts: the product is missing at count 3, and one quantity lies between two others.
+    from zaiko.operators import models
+
+    tagged = spark.createDataFrame([("S1", slot, "item", qty) for slot, qty in [(1, 10), (2, 13), (4, 40), (5, 12)]], "store_code string, slot_no int, product string, qty long")
+    seq = spark.createDataFrame([("S1", s, True) for s in range(1, 6)], "store_code string, slot_no int, comparable boolean")
+    series = models.product_series(tagged, seq)
+    rows = {r["slot_no"]: (r["slot_rank"], r["next_slot_no"], r["qty"], r["prev_qty"], r["next_qty"], r["seen"]) for r in series.collect()}
+    assert rows == {
+        1: (1, 2, 10, 0, 13, True),
+        2: (2, 3, 13, 10, 0, True),
+        3: (3, 4, 0, 13, 40, False),
+        4: (4, 5, 40, 0, 12, True),
+        5: (5, None, 12, 40, 0, True),
+    }
+    assert {(r["expected"], r["mad"]) for r in series.collect()} == {(12.5, 1.5)}
+
+
 def test_components_on_a_long_rename_chain(spark):
     # Made-up chain: n000 - c0 - n001 - c1 - ... - n120, plus a separate pair.
     edges = [(f"n{i:03d}", f"c{i}") for i in range(120)] + [(f"n{i + 1:03d}", f"c{i}") for i in range(120)] + [("x", "z")]

@@ -17,9 +17,12 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zaiko.operators.compare import gather_snapshots
+from zaiko.operators.joins import checked_small, join_small
+
 FEATURES = ["qty", "log_qty", "prev_qty", "change", "rel_change", "was_out", "slot_rank"]
 # Robust z-score above which a count is flagged.
 ANOMALY_Z = 3.5
@@ -27,43 +30,62 @@ ANOMALY_Z = 3.5
 MAD_SCALE = 1.4826
 
 
-def product_series(tagged_totals: DataFrame, sequence: DataFrame) -> DataFrame:
-    """(store_code, slot_no, slot_rank, product, qty, prev_qty, next_qty), absent quantities as 0.
+def middle(values: Column) -> Column:
+    """Median of an array's numbers; null for an empty one."""
+    ordered = F.sort_array(values)
+    low, high = (F.get(ordered, F.shiftright(F.size(values) - odd, 1)) for odd in (1, 0))
+    return low * 0.5 + high * 0.5
+
+
+def usual_quantities(gathered: DataFrame) -> DataFrame:
+    """Add what a product's counts usually are: their median ``expected``, and ``mad``, the median distance from it."""
+    found = gathered.withColumn("_found", F.filter("counts", lambda c: c.isNotNull()))
+    centred = found.withColumn("expected", middle(F.col("_found")))
+    distances = F.transform("_found", lambda c: F.abs(c - F.col("expected")))
+    return centred.withColumn("_distances", distances).withColumn("mad", middle(F.col("_distances"))).drop("_found", "_distances")
+
+
+def product_series(tagged_totals: DataFrame, sequence: DataFrame, whole_stores: bool = False) -> DataFrame:
+    """(store_code, slot_no, slot_rank, next_slot_no, product, qty, prev_qty, next_qty, seen, expected, mad).
 
     ``tagged_totals`` has store_code, slot_no, product, qty for valid snapshots;
-    ``sequence`` lists each store's valid snapshots. A product is followed on
-    every snapshot from its first appearance; the per-product rows are bounded
-    by the store's slot count.
+    ``sequence`` lists each store's valid snapshots, for totals that don't carry their
+    store's ``slots``. A product has a row for each count that it was found at, and for
+    the counts just before and after these; absent quantities are 0. ``expected`` is the
+    median of the product's counts and ``mad`` their median distance from it.
+    ``whole_stores`` is as in :func:`zaiko.operators.compare.gather_snapshots`.
     """
-    w = Window.partitionBy("store_code").orderBy("slot_no")
-    slots = sequence.where("comparable").select(
-        "store_code",
-        "slot_no",
-        F.row_number().over(w).alias("slot_rank"),
-        F.lag("slot_no").over(w).alias("prev_slot_no"),
-        F.lead("slot_no").over(w).alias("next_slot_no"),
-    )
-    own = tagged_totals.select("store_code", "slot_no", "product", F.col("qty").alias("cur"), F.lit(0).cast("bigint").alias("prev"), F.lit(0).cast("bigint").alias("nxt"), F.lit(1).alias("seen"))
-    t = tagged_totals.join(slots, ["store_code", "slot_no"])
-    as_prev = t.where(F.col("next_slot_no").isNotNull()).select(
-        "store_code", F.col("next_slot_no").alias("slot_no"), "product", F.lit(0).cast("bigint").alias("cur"), F.col("qty").alias("prev"), F.lit(0).cast("bigint").alias("nxt"), F.lit(0).alias("seen")
-    )
-    as_next = t.where(F.col("prev_slot_no").isNotNull()).select(
-        "store_code", F.col("prev_slot_no").alias("slot_no"), "product", F.lit(0).cast("bigint").alias("cur"), F.lit(0).cast("bigint").alias("prev"), F.col("qty").alias("nxt"), F.lit(0).alias("seen")
-    )
-    merged = own.unionByName(as_prev).unionByName(as_next).groupBy("store_code", "slot_no", "product").agg(
-        F.sum("cur").alias("qty"), F.sum("prev").alias("prev_qty"), F.sum("nxt").alias("next_qty"), F.max("seen").alias("seen")
-    )
-    return merged.join(slots, ["store_code", "slot_no"]).select(
+    totals = tagged_totals
+    if "slots" not in totals.columns:
+        slots = sequence.where("comparable").groupBy("store_code").agg(F.array_sort(F.collect_list("slot_no")).alias("slots"))
+        totals = join_small(totals, slots, "store_code")
+    gathered = gather_snapshots(totals.withColumn("shelf", F.lit(None).cast("string")), whole_stores)
+
+    def count_at(i: Column) -> Column:
+        return F.get(F.col("counts"), i)
+
+    def entry(slot_no: Column, i: Column) -> Column:
+        return F.struct(
+            slot_no.alias("slot_no"),
+            (i + 1).alias("slot_rank"),
+            F.get(F.col("slots"), i + 1).alias("next_slot_no"),
+            count_at(i).alias("qty"),
+            count_at(i - 1).alias("prev_qty"),
+            count_at(i + 1).alias("next_qty"),
+        )
+
+    quantities = ["qty", "prev_qty", "next_qty"]
+    rows = usual_quantities(gathered).select("store_code", "product", "expected", "mad", F.inline(F.transform("slots", entry)))
+    return rows.where(F.coalesce(*quantities).isNotNull()).select(
         "store_code",
         "slot_no",
         "slot_rank",
         "next_slot_no",
         "product",
-        "qty",
-        "prev_qty",
-        "next_qty",
-        (F.col("seen") == 1).alias("seen"),
+        *(F.coalesce(name, F.lit(0).cast("bigint")).alias(name) for name in quantities),
+        F.col("qty").isNotNull().alias("seen"),
+        "expected",
+        "mad",
     )
 
 
@@ -110,28 +132,18 @@ def score_stockout(model, rows: DataFrame) -> DataFrame:
 
 def anomaly_scores(series: DataFrame) -> DataFrame:
     """Robust z-scores of each product total against its own history and the store's changes."""
-    seen = series.where("seen")
-    per_product = seen.groupBy("store_code", "product").agg(
-        F.median("qty").alias("expected"),
-        F.count(F.lit(1)).alias("history"),
-    )
-    dev = seen.join(per_product, ["store_code", "product"]).withColumn("_absdev", F.abs(F.col("qty") - F.col("expected")))
-    mad = dev.groupBy("store_code", "product").agg(F.median("_absdev").alias("mad"))
     change = F.col("qty") - F.col("prev_qty")
-    at_slot = series.where(F.col("slot_rank") > 1).groupBy("store_code", "slot_no").agg(
-        F.percentile_approx(change, 0.5, 1000).alias("store_change_median")
+    later = series.where(F.col("slot_rank") > 1)
+    at_slot = checked_small(
+        later.groupBy("store_code", "slot_no").agg(F.percentile_approx(change, 0.5, 1000).alias("store_change_median"))
     )
     spread = (
-        series.where(F.col("slot_rank") > 1)
-        .join(at_slot, ["store_code", "slot_no"])
+        later.join(at_slot, ["store_code", "slot_no"])
         .groupBy("store_code", "slot_no")
         .agg(F.percentile_approx(F.abs(change - F.col("store_change_median")), 0.5, 1000).alias("store_change_mad"))
     )
-    out = (
-        dev.join(mad, ["store_code", "product"])
-        .join(at_slot, ["store_code", "slot_no"], "left")
-        .join(spread, ["store_code", "slot_no"], "left")
-    )
+    changes = at_slot.join(spread, ["store_code", "slot_no"])
+    out = join_small(series.where("seen"), changes, ["store_code", "slot_no"], "left")
     own_z = F.abs(F.col("qty") - F.col("expected")) / (F.lit(MAD_SCALE) * F.col("mad") + F.lit(1.0))
     store_z = F.when(
         F.col("slot_rank") > 1,
@@ -142,7 +154,7 @@ def anomaly_scores(series: DataFrame) -> DataFrame:
         "slot_no",
         "product",
         "qty",
-        F.col("expected").cast("double").alias("expected"),
+        "expected",
         own_z.alias("product_z"),
         store_z.alias("store_z"),
     )

@@ -102,7 +102,7 @@ def product_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
     flow = TableFlow.load(spark, tables_dir)
-    return models.product_series(flow.tagged_totals, flow.sequence)
+    return models.product_series(flow.tagged_totals, flow.sequence, flow.whole_stores)
 
 
 def stockout_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def stockout_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     compared stores and applied to the newest counts.
     """
     shared_dir(spark)
-    series = _series(spark, tables_dir).checkpoint()
+    series = _series(spark, tables_dir).drop("expected", "mad").checkpoint()
     model = models.fit_stockout_model(models.stockout_examples(series))
     return models.score_stockout(model, models.current_rows(series))
 
