@@ -18,6 +18,8 @@ from zaiko.session import shared_dir
 # Share of the last quantity in the forecast, and a factor on the whole.
 WEIGHTS = [(last / 4, scale / 10) for last in range(5) for scale in range(7, 12)]
 DEFAULT_WEIGHTS = (0.25, 1.0)
+# Hundredths below which errors are added up as long numbers: four thousand million of them fit.
+SMALL_ERROR = 2**31
 
 
 def past(skipped: int) -> Column:
@@ -35,11 +37,16 @@ def blend(known: Column, last_share: Column | float, scale: Column | float) -> C
 def learned_weights(rows: DataFrame, known: Column, actual: Column) -> dict[bool, tuple[float, float]]:
     """The best weights, for products that were out at the last count and for the others.
 
-    Errors are added up as whole hundredths, so that reruns choose alike.
+    Errors are added up as whole hundredths, so that reruns choose alike. Nearly all
+    are small and add up quickly as long numbers; only huge ones need decimals.
     """
-    errors = [F.sum(F.round(F.abs(blend(known, *pair) - actual) * 100).cast("decimal(38,0)")).alias(f"e{i}") for i, pair in enumerate(WEIGHTS)]
+    errors = []
+    for i, pair in enumerate(WEIGHTS):
+        error = F.round(F.abs(blend(known, *pair) - actual) * 100)
+        errors.append(F.sum(F.when(error < SMALL_ERROR, error.cast("bigint"))).alias(f"small{i}"))
+        errors.append(F.sum(F.when(error >= SMALL_ERROR, error.cast("decimal(38,0)"))).alias(f"large{i}"))
     sums = rows.where(known.isNotNull()).groupBy((known["last"] == 0).alias("was_out")).agg(*errors).collect()
-    best = {row.was_out: WEIGHTS[min(range(len(WEIGHTS)), key=lambda i: row[f"e{i}"])] for row in sums}
+    best = {row.was_out: WEIGHTS[min(range(len(WEIGHTS)), key=lambda i: (row[f"small{i}"] or 0) + int(row[f"large{i}"] or 0))] for row in sums}
     return {was_out: best.get(was_out, DEFAULT_WEIGHTS) for was_out in (True, False)}
 
 
