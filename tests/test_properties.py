@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import hypothesis.strategies as st
+import pytest
 from hypothesis import HealthCheck, given, settings
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from support import spark_rows
 from zaiko.operators.compare import COMPARISON_COLUMNS
 from zaiko.operators.history import HistoryStore
 from zaiko.operators.lines import product_totals_from
+from zaiko.plans import flows, views
 from zaiko.plans.flows import TableFlow
 from zaiko.sources import schemas
 from zaiko.sources.tables import Inventory
@@ -261,3 +263,21 @@ def test_saved_rows_get_their_run_without_a_shuffle(spark, sf_small, scratch, mo
     monkeypatch.setattr(store, "write_keyed_rows", lambda rows, batch: plans.append(_shuffles(rows)))
     store.write_rows(comparison, pending, "one")
     assert plans == [[]]
+
+
+def test_reports_are_numbered_without_copies_on_disk(spark, sf_small):
+    for report in (views.filtered_report_export, views.requested_reports):
+        plan = _plan(report(spark, sf_small))
+        assert "stock_counts.parquet" in plan and "rangepartitioning" not in plan
+
+
+def test_workbooks_are_written_where_their_reports_are_put_together(spark, sf_small):
+    plan = _plan(views.report_workbooks(spark, sf_small))
+    assert "stock_counts.parquet" in plan and plan.count("hashpartitioning(request_id") == 1
+
+
+@pytest.mark.parametrize("name", ["filtered_report_export", "requested_reports"])
+def test_reports_do_not_depend_on_whether_stores_stay_whole(spark, sf_small, monkeypatch, name):
+    whole = spark_rows(getattr(views, name)(spark, sf_small))
+    monkeypatch.setattr(flows, "WHOLE_STORE_LINES", 0)
+    assert whole and spark_rows(getattr(views, name)(spark, sf_small)) == whole
