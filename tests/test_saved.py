@@ -37,18 +37,15 @@ def wide_comparison(spark, rows):
     """A made-up comparison of three stores with all kinds of quantities and rates."""
     n = F.col("id")
     old, new = F.xxhash64(n, F.lit(1)) % 60, F.xxhash64(n, F.lit(2)) % 60
-    aligned = spark.range(rows).select(
+    gathered = spark.range(rows).select(
         F.concat(F.lit("S"), (n % 3).cast("string")).alias("store_code"),
         F.format_string("product %06d", n).alias("product"),
-        F.array(F.struct(F.lit(1).alias("slot_no"), F.abs(old).alias("qty")), F.struct(F.lit(2).alias("slot_no"), F.abs(new).alias("qty"))).alias("quantities"),
-        F.array(F.lit(1), F.lit(2)).alias("present_in"),
-        F.when(old > -50, F.abs(old)).alias("qty_old"),
-        F.abs(new).alias("qty_new"),
+        F.array(F.lit(1), F.lit(2)).alias("slots"),
+        F.array(F.when(old > -50, F.abs(old)), F.abs(new)).alias("counts"),
         (n % 40).cast("string").alias("raw_shelf"),
         F.lit(2).alias("from_slot_no"),
-        F.lit(1).alias("first_slot_no"),
     )
-    return compare(aligned)
+    return compare(gathered)
 
 
 def test_presets_read_few_row_groups_and_pages_few_files(spark, scratch):
@@ -78,6 +75,13 @@ def test_presets_read_few_row_groups_and_pages_few_files(spark, scratch):
     assert saved.page("S9", 1, 10).count() == 0
 
 
+def test_a_save_leaves_no_copies_beside_its_tables(spark, scratch, monkeypatch):
+    rows, copies = wide_comparison(spark, 60).checkpoint(), []
+    monkeypatch.setattr(type(rows), "checkpoint", lambda self, *args: copies.append(self) or self)
+    SavedComparison(spark, scratch).save(rows)
+    assert not copies
+
+
 def test_a_store_that_is_gone_leaves_every_view(spark, scratch):
     rows = wide_comparison(spark, 60).checkpoint()
     saved = SavedComparison(spark, scratch)
