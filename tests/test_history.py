@@ -120,3 +120,16 @@ def test_replay_one_run(spark, flow, scratch):
     one = store.replay(run_seq=1)
     assert {r["store_code"] for r in one.select("store_code").distinct().collect()} == {first["store_code"]}
     assert one.count() == first["product_count"]
+
+
+def test_a_save_works_the_comparison_out_once(spark, flow, scratch):
+    comparison, read = flow.comparison.checkpoint(), spark.sparkContext.accumulator(0)
+
+    def count(store_code):
+        read.add(1)
+        return store_code
+
+    counted = F.udf(count, "string").asNondeterministic()  # so that Spark calls it once per row
+    store = HistoryStore(spark, scratch)
+    store.save(comparison.withColumn("store_code", counted("store_code")), flow.sequence, history.SAVED_AT)
+    assert read.value == comparison.count() == store.replay().count()

@@ -23,16 +23,11 @@ SAVED_AT = "2026-12-31 23:59:59"
 RUN_COLUMNS = ["store_code", "file_names", "run_seq", "saved_at", "file_count", "product_count"]
 
 
-def _kept_comparison(flow: TableFlow) -> DataFrame:
-    """What a save needs of the comparison, worked out once, as saving reads it several times."""
-    return flow.comparison.select(*SAVED_ROW_COLUMNS).checkpoint()
-
-
 def saved_history(spark: SparkSession, tables_dir: str) -> HistoryStore:
     """A new history holding one save of every comparable store."""
     flow = TableFlow.load(spark, tables_dir)
     store = HistoryStore(spark, fresh_subdir(spark, "history"))
-    store.save(_kept_comparison(flow), flow.sequence, SAVED_AT)
+    store.save(flow.comparison, flow.sequence, SAVED_AT)
     return store
 
 
@@ -50,7 +45,8 @@ def history_save_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     flow = TableFlow.load(spark, tables_dir)
     store = HistoryStore(spark, fresh_subdir(spark, "history"))
-    cmp, seq = _kept_comparison(flow), flow.sequence
+    # Worked out once, as it is saved in several steps.
+    cmp, seq = flow.comparison.select(*SAVED_ROW_COLUMNS).checkpoint(), flow.sequence
     stores = number_rows(seq.where("comparable").select("store_code").distinct(), [F.col("store_code")], "n").checkpoint()
     half = stores.agg(F.ceil(F.count(F.lit(1)) / 2)).first()[0] or 0
     first_part = stores.where(F.col("n") <= half).select("store_code")
